@@ -30,8 +30,9 @@ _AT_LEAST_THREE = r"\A[^,]*+,[^,]*+,"
 
 
 def clean_payload(payload: Column) -> Column:
-    """The payload without trailing commas."""
-    return F.regexp_replace(payload, r",+\z", "")
+    """The payload without trailing commas (the regex only runs when there is one)."""
+    return F.when(payload.endswith(","), F.regexp_replace(payload, r",+\z", "")) \
+        .otherwise(payload)
 
 
 def payload_fields(cleaned: Column) -> Column:
@@ -49,8 +50,8 @@ def before_first_colon(field: Column) -> Column:
 
 
 def second_part(field: Column) -> Column:
-    """Text between the first and second ':' (empty when absent)."""
-    return F.split_part(field, F.lit(":"), F.lit(2))
+    """Text between the first and second ':' of a field that holds a ':'."""
+    return F.substring_index(F.substring_index(field, ":", 2), ":", -1)
 
 
 def classify_columns(cleaned: Column, families: list[str]) -> dict[str, Column]:

@@ -69,12 +69,15 @@ def parse_messages(classified_messages: DataFrame, keep: list[str] | None = None
     ``qualifier`` is ``<sensor>-<metric>`` and ``day`` is ``ts div 86400``.
     """
     keep = list(keep or [])
-    stored = classified_messages.where(F.col("_reason").isNull())
-    pairs = stored.select(
+    # Exploding a null array yields no row, so rejected messages drop out
+    # without a Filter; a Filter on the reason would be pushed below the
+    # de-duplicating shuffle and evaluate the payload rules twice.
+    pairs_of = F.when(F.col("_reason").isNull(),
+                      F.slice(payload_fields(F.col("_clean")), 3, F.lit(1 << 30)))
+    pairs = classified_messages.select(
         *keep, "seq", F.col("_ts").alias("ts"), F.col("_family").alias("family"),
         F.col("_sensor").alias("sensor"),
-        F.posexplode(F.slice(payload_fields(F.col("_clean")), 3, F.lit(1 << 30)))
-        .alias("i", "field"))
+        F.posexplode(pairs_of).alias("i", "field"))
     return pairs.select(
         *keep, "seq",
         (F.col("i") + 2).cast("int").alias("pos"),
