@@ -27,7 +27,9 @@ from gaugeflow.operators import scan as S
 from gaugeflow.plans import ingest as PI
 from gaugeflow.plans import query as Q
 from gaugeflow.plans import store as PS
-from gaugeflow.session import code_fingerprint, input_fingerprint, new_folder, scratch_root
+from gaugeflow.schemas import REJECTS
+from gaugeflow.session import (code_fingerprint, committed, input_fingerprint, new_folder,
+                               scratch_root)
 from gaugeflow.sources.tables import read_table, table_path
 
 MONTH_START = 1748736000      # 2025-06-01 00:00:00 UTC
@@ -44,6 +46,10 @@ STORE_TABLES = INGEST_TABLES + ["cell_snapshot"]
 
 # ---------------------------------------------------------------- plumbing
 
+# DataFrames over tables the jobs wrote, kept per session so each table's
+# folders are listed once rather than per query.
+_OPENED: dict = {}
+
 def _read(spark, tables_dir, name) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -70,10 +76,23 @@ def _classified(spark, tables_dir, keep_received=False) -> DataFrame:
 
 
 def _cell_log(spark, tables_dir) -> DataFrame:
-    return I.parse_messages(_classified(spark, tables_dir))
+    """The cell log as written by batch ingest (ingested once per input)."""
+    return _ingested(spark, tables_dir)["cell_log"]
 
 
-_OPENED: dict = {}
+def _ingested(spark, tables_dir) -> dict:
+    """Run batch ingest once per input and code version; open its tables once."""
+    sinks = ingest_sinks(spark, tables_dir)
+    key = (id(spark), sinks.cell_log)
+    if key not in _OPENED:
+        batch_id = "b" + _fingerprint(spark, tables_dir, INGEST_TABLES)
+        log = PI.ingest_batch(spark, _read(spark, tables_dir, "sensor_messages"),
+                              _read(spark, tables_dir, "topic_filters"),
+                              _read(spark, tables_dir, "declared_families"), sinks, batch_id)
+        rejects = (PI.read_rejects(spark, sinks.rejects) if committed(spark, sinks.rejects)
+                   else spark.createDataFrame([], REJECTS))
+        _OPENED[key] = {"cell_log": log, "rejects": rejects}
+    return _OPENED[key]
 
 
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +118,10 @@ def ingest_sinks(spark: SparkSession, tables_dir: str) -> PI.IngestSinks:
 # ---------------------------------------------------------------- ingest
 
 def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write cell log, rejects and archive for all messages; return the cell log."""
+    """Write cell log, rejects and archive for all messages; return the cell log.
+
+    Rerunning on the same input writes nothing new and returns the same rows.
+    """
     sinks = ingest_sinks(spark, tables_dir)
     batch_id = "b" + _fingerprint(spark, tables_dir, INGEST_TABLES)
     return PI.ingest_batch(spark, _read(spark, tables_dir, "sensor_messages"),
@@ -118,7 +140,7 @@ def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.reject_messages(_classified(spark, tables_dir))
+    return _ingested(spark, tables_dir)["rejects"]
 
 
 def raw_archive(spark: SparkSession, tables_dir: str, records_per_file: int = 100_000) -> DataFrame:

@@ -11,7 +11,8 @@ micro-batch, adds nothing:
   of archived ``seq`` values (partitioned by a ``seq`` range) to skip repeated
   deliveries that arrive in later batches.
 
-Only the partitions a batch touches are read for these checks.
+Only the partitions a batch touches are read for these checks, and a batch
+already recorded as done in a sink's ``_batches`` folder is skipped outright.
 """
 
 from __future__ import annotations
@@ -68,8 +69,24 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(lines)
 
 
+def cluster_by_partition(df: DataFrame, partition_cols: list[str], spread_col: str,
+                         files_per_partition: int = 1) -> DataFrame:
+    """Hash-partition rows by their output partition before a partitioned write.
+
+    Each output folder is then written by one task (or ``files_per_partition``
+    tasks, spread by a hash of ``spread_col``) instead of by every task, which
+    keeps the file count near the folder count.  Raise ``files_per_partition``
+    when one folder's data outgrows a task.
+    """
+    keys = [F.col(c) for c in partition_cols]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(spread_col), F.lit(files_per_partition)))
+    return df.repartition(*keys)
+
+
 def append_cells(spark: SparkSession, cells: DataFrame, path: str,
-                 records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
+                 records_per_file: int = DEFAULT_RECORDS_PER_FILE,
+                 files_per_partition: int = 1) -> None:
     """Append cell-log rows of messages the log does not hold yet."""
     new = cells
     if committed(spark, path):
@@ -79,7 +96,8 @@ def append_cells(spark: SparkSession, cells: DataFrame, path: str,
             existing = existing.where(F.col("day").isin(days))
         seen = existing.select("day", "family", "seq").distinct()
         new = cells.join(seen, ["day", "family", "seq"], "left_anti")
-    (new.select(*CELL_LOG.fieldNames())
+    (cluster_by_partition(new.select(*CELL_LOG.fieldNames()), ["day", "family"],
+                          "seq", files_per_partition)
      .write.mode("append").option("maxRecordsPerFile", records_per_file)
      .partitionBy("day", "family").parquet(path))
 
@@ -129,6 +147,18 @@ def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
         batch.unpersist()
 
 
+def batch_done(spark: SparkSession, sink: str, batch_id: str) -> bool:
+    """True once ``batch_id`` was fully appended to ``sink``."""
+    return committed(spark, f"{sink.rstrip('/')}/_batches/{batch_id}")
+
+
+def mark_batch_done(spark: SparkSession, sink: str, batch_id: str) -> None:
+    """Record that ``batch_id`` was appended (a folder Spark readers skip)."""
+    folder = f"{sink.rstrip('/')}/_batches/{batch_id}"
+    if not committed(spark, folder):
+        spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(folder)
+
+
 def prepare_messages(messages: DataFrame, patterns: list[str], families: list[str]) -> DataFrame:
     """Subscribed, de-duplicated and classified messages of one batch."""
     subscribed = I.topic_filter(messages.select("seq", "topic", "payload"), patterns)
@@ -145,12 +175,22 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, patterns: list[str
     three writes share one scan, filter and de-duplication; a lost executor
     only recomputes its blocks.
     """
+    todo = [sink for sink in (sinks.archive, sinks.rejects, sinks.cell_log)
+            if not batch_done(spark, sink, batch_id)]
+    if not todo:
+        return
     prepared = prepare_messages(messages, patterns, families).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        write_archive(spark, prepared, sinks.archive, batch_id, records_per_file)
-        append_rejects(spark, I.reject_messages(prepared), sinks.rejects)
-        append_cells(spark, I.parse_messages(prepared), sinks.cell_log, records_per_file)
+        if sinks.archive in todo:
+            write_archive(spark, prepared, sinks.archive, batch_id, records_per_file)
+            mark_batch_done(spark, sinks.archive, batch_id)
+        if sinks.rejects in todo:
+            append_rejects(spark, I.reject_messages(prepared), sinks.rejects)
+            mark_batch_done(spark, sinks.rejects, batch_id)
+        if sinks.cell_log in todo:
+            append_cells(spark, I.parse_messages(prepared), sinks.cell_log, records_per_file)
+            mark_batch_done(spark, sinks.cell_log, batch_id)
     finally:
         prepared.unpersist()
 

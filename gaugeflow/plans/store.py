@@ -34,11 +34,9 @@ def write_store(store: DataFrame, path: str, mode: str = "errorifexists",
     (day, family) over that many tasks by a hash of the qualifier; raise it
     when a single day of one family outgrows a task.
     """
-    keys = [F.col("day"), F.col("family")]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64("qualifier"), F.lit(files_per_partition)))
-    (store.select(*STORE_COLUMNS)
-     .repartition(*keys)
+    from gaugeflow.plans.ingest import cluster_by_partition
+    (cluster_by_partition(store.select(*STORE_COLUMNS), ["day", "family"], "qualifier",
+                          files_per_partition)
      .sortWithinPartitions("day", "family", "qualifier", "ts")
      .write.mode(mode).partitionBy("day", "family").parquet(path))
 
