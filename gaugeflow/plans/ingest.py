@@ -69,24 +69,19 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(lines)
 
 
-def cluster_by_partition(df: DataFrame, partition_cols: list[str], spread_col: str,
-                         files_per_partition: int = 1) -> DataFrame:
-    """Hash-partition rows by their output partition before a partitioned write.
-
-    Each output folder is then written by one task (or ``files_per_partition``
-    tasks, spread by a hash of ``spread_col``) instead of by every task, which
-    keeps the file count near the folder count.  Raise ``files_per_partition``
-    when one folder's data outgrows a task.
+def cluster_by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution hash rows by the partition
+    columns, split a partition that is too large for one task into several
+    files and merge small ones, so the file count stays near the folder count
+    without one task per heavy day.
     """
-    keys = [F.col(c) for c in partition_cols]
-    if files_per_partition > 1:
-        keys.append(F.pmod(F.xxhash64(spread_col), F.lit(files_per_partition)))
-    return df.repartition(*keys)
+    return df.hint("rebalance", *partition_cols)
 
 
 def append_cells(spark: SparkSession, cells: DataFrame, path: str,
-                 records_per_file: int = DEFAULT_RECORDS_PER_FILE,
-                 files_per_partition: int = 1) -> None:
+                 records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Append cell-log rows of messages the log does not hold yet."""
     new = cells
     if committed(spark, path):
@@ -96,8 +91,7 @@ def append_cells(spark: SparkSession, cells: DataFrame, path: str,
             existing = existing.where(F.col("day").isin(days))
         seen = existing.select("day", "family", "seq").distinct()
         new = cells.join(seen, ["day", "family", "seq"], "left_anti")
-    (cluster_by_partition(new.select(*CELL_LOG.fieldNames()), ["day", "family"],
-                          "seq", files_per_partition)
+    (cluster_by_partition(new.select(*CELL_LOG.fieldNames()), ["day", "family"])
      .write.mode("append").option("maxRecordsPerFile", records_per_file)
      .partitionBy("day", "family").parquet(path))
 

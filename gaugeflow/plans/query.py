@@ -67,25 +67,24 @@ def all_series_downsample(store: DataFrame, start: int, stop: int, length: int,
     """Every series of the store downsampled on its own over one range.
 
     One aggregation keyed by (family, qualifier, bucket) does all series at
-    once.  A series holding a non-number in the range yields no rows; that
-    flag is aggregated per bucket and then per series over the already
-    aggregated rows, so the other series are unaffected and nothing fails.
+    once.  A series holding a non-number in the range yields no rows: the
+    failing series (a small distinct set) are removed with an anti-join after
+    aggregation, so the other series are unaffected, nothing fails and no
+    series is gathered into one task.
     """
     B.check_bounds(start, stop, length)
     B.check_aggregator(aggregator)
     cells = range_scan(store, start, stop)
-    typed = cells.select("family", "qualifier", "ts",
-                         is_number(F.col("raw")).alias("ok"),
+    typed = cells.select("family", "qualifier", "ts", is_number(F.col("raw")).alias("ok"),
                          to_float32(F.col("raw")).alias("value"))
-    assigned = typed.select("family", "qualifier", "ts", "ok", "value",
-                            F.explode(B.bucket_index(F.col("ts"), start, length)).alias("bucket"))
+    assigned = typed.select(
+        "family", "qualifier", "ts", "value", F.col("ok").cast("int").alias("ok"),
+        F.explode(B.bucket_index(F.col("ts"), start, length)).alias("bucket"))
     per_bucket = assigned.groupBy("family", "qualifier", "bucket").agg(
         F.max("ts").alias("x"), B.aggregate_value(aggregator).alias("y"),
-        F.min(F.col("ok").cast("int")).alias("ok"))
-    from pyspark.sql import Window
-    series_ok = F.min("ok").over(Window.partitionBy("family", "qualifier"))
-    return (per_bucket.withColumn("series_ok", series_ok)
-            .where(F.col("series_ok") == 1)
+        F.min("ok").alias("ok"))
+    failing = per_bucket.where(F.col("ok") == 0).select("family", "qualifier").distinct()
+    return (per_bucket.join(failing, ["family", "qualifier"], "left_anti")
             .select("family", "qualifier", "bucket", "x", F.col("y").cast("double").alias("y")))
 
 

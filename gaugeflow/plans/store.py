@@ -25,18 +25,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE).parquet(path)
 
 
-def write_store(store: DataFrame, path: str, mode: str = "errorifexists",
-                files_per_partition: int = 1) -> None:
-    """Write resolved store rows, clustered by (day, family) and sorted for skipping.
-
-    Rows are hash-partitioned by (day, family) so each partition folder is
-    written by few tasks in parallel.  ``files_per_partition`` spreads one
-    (day, family) over that many tasks by a hash of the qualifier; raise it
-    when a single day of one family outgrows a task.
-    """
+def write_store(store: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write resolved store rows, clustered by (day, family) and sorted for skipping."""
     from gaugeflow.plans.ingest import cluster_by_partition
-    (cluster_by_partition(store.select(*STORE_COLUMNS), ["day", "family"], "qualifier",
-                          files_per_partition)
+    (cluster_by_partition(store.select(*STORE_COLUMNS), ["day", "family"])
      .sortWithinPartitions("day", "family", "qualifier", "ts")
      .write.mode(mode).partitionBy("day", "family").parquet(path))
 
@@ -71,13 +63,11 @@ def merge_into_store(spark: SparkSession, store_path: str, cell_log_batch: DataF
             return
         writes = C.message_writes(batch)
         if committed(spark, store_path):
-            days = sorted({d for d, _ in touched})
-            current = read_store(spark, store_path).where(F.col("day").isin(days))
+            current = read_store(spark, store_path)
             if len(touched) <= MAX_TOUCHED:
-                pairs = F.lit(False)
-                for day, family in touched:
-                    pairs = pairs | ((F.col("day") == day) & (F.col("family") == family))
-                current = current.where(pairs)
+                current = current.where(F.col("day").isin(sorted({d for d, _ in touched})))
+                pairs = spark.createDataFrame(touched, "day bigint, family string")
+                current = current.join(F.broadcast(pairs), ["day", "family"], "left_semi")
             writes = C.store_writes(current).unionByName(writes)
         write_store(C.resolve_writes(writes), staging_path)
         merged = read_store(spark, staging_path)
