@@ -16,6 +16,7 @@ from gaugeflow.functions.selectors import parse_selectors
 from gaugeflow.operators import buckets as B
 from gaugeflow.operators import results as R
 from gaugeflow.operators.scan import range_scan, select_series
+from gaugeflow.session import scratch_root
 
 
 def selected_cells(store: DataFrame, selector: str | None, start: int | None,
@@ -83,6 +84,10 @@ def all_series_downsample(store: DataFrame, start: int, stop: int, length: int,
     per_bucket = assigned.groupBy("family", "qualifier", "bucket").agg(
         F.max("ts").alias("x"), B.aggregate_value(aggregator).alias("y"),
         F.min("ok").alias("ok"))
+    # Checkpoint the (much smaller) aggregated rows so the failing-series set
+    # and the output do not both rescan the range.
+    scratch_root(store.sparkSession)
+    per_bucket = per_bucket.checkpoint()
     failing = per_bucket.where(F.col("ok") == 0).select("family", "qualifier").distinct()
     return (per_bucket.join(failing, ["family", "qualifier"], "left_anti")
             .select("family", "qualifier", "bucket", "x", F.col("y").cast("double").alias("y")))
