@@ -67,10 +67,14 @@ def _families(spark, tables_dir) -> list[str]:
     return I.declared_family_names(_read(spark, tables_dir, "declared_families"))
 
 
+def _subscribed(spark, tables_dir, cols) -> DataFrame:
+    messages = _read(spark, tables_dir, "sensor_messages").select(*cols)
+    return I.topic_filter_table(messages, _read(spark, tables_dir, "topic_filters"))
+
+
 def _classified(spark, tables_dir, keep_received=False) -> DataFrame:
-    messages = _read(spark, tables_dir, "sensor_messages")
     cols = ["seq", "topic", "payload"] + (["received_at"] if keep_received else [])
-    subscribed = I.topic_filter(messages.select(*cols), _patterns(spark, tables_dir))
+    subscribed = _subscribed(spark, tables_dir, cols)
     unique = I.unique_messages(subscribed.drop("topic"))
     return I.classified(unique, _families(spark, tables_dir))
 
@@ -131,8 +135,8 @@ def ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per subscribed message, values unchanged."""
-    messages = _read(spark, tables_dir, "sensor_messages")
-    return I.unique_messages(I.topic_filter(messages, _patterns(spark, tables_dir)))
+    return I.unique_messages(_subscribed(spark, tables_dir,
+                                         ["seq", "topic", "payload", "received_at"]))
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def late_messages(spark: SparkSession, tables_dir: str, threshold_seconds: int =
 
 def unsubscribed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unsubscribed_topics(_read(spark, tables_dir, "sensor_messages")
-                                 .select("seq", "topic"), _patterns(spark, tables_dir))
+                                 .select("seq", "topic"), _read(spark, tables_dir, "topic_filters"))
 
 
 # ---------------------------------------------------------------- cells and store

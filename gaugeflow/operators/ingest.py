@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 from gaugeflow.functions.payload import (SECONDS_PER_DAY, before_first_colon,
                                          classify_columns, clean_payload,
                                          payload_fields, second_part)
-from gaugeflow.functions.topics import enabled_patterns, topic_predicate
+from gaugeflow.functions.topics import (TooManyPatterns, enabled_patterns, matching_topics,
+                                        topic_predicate)
 
 # Column families are a schema declaration; a handful in practice.
 MAX_FAMILIES = 100_000
@@ -37,7 +38,22 @@ def topic_filter(messages: DataFrame, patterns: list[str]) -> DataFrame:
 
 def subscribed_messages(messages: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per subscribed ``seq`` (repeated deliveries collapse)."""
-    return unique_messages(topic_filter(messages, enabled_patterns(filters)))
+    return unique_messages(topic_filter_table(messages, filters))
+
+
+def topic_filter_table(messages: DataFrame, filters: DataFrame) -> DataFrame:
+    """Messages whose topic matches an enabled row of ``filters``.
+
+    A subscription list of ordinary size is compiled into one predicate.  A
+    list too long for a plan is matched by joins instead: distinct topics
+    against pattern keys, then the messages against the matching topics (a
+    left-semi join that adaptive execution can split for a heavy topic).
+    """
+    try:
+        return topic_filter(messages, enabled_patterns(filters))
+    except TooManyPatterns:
+        topics = matching_topics(messages.select("topic"), filters)
+        return messages.join(topics, "topic", "left_semi")
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:

@@ -153,14 +153,20 @@ def mark_batch_done(spark: SparkSession, sink: str, batch_id: str) -> None:
         spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(folder)
 
 
-def prepare_messages(messages: DataFrame, patterns: list[str], families: list[str]) -> DataFrame:
-    """Subscribed, de-duplicated and classified messages of one batch."""
-    subscribed = I.topic_filter(messages.select("seq", "topic", "payload"), patterns)
+def prepare_messages(messages: DataFrame, patterns, families: list[str]) -> DataFrame:
+    """Subscribed, de-duplicated and classified messages of one batch.
+
+    ``patterns`` is a list of enabled patterns or the subscription table.
+    """
+    if isinstance(patterns, DataFrame):
+        subscribed = I.topic_filter_table(messages.select("seq", "topic", "payload"), patterns)
+    else:
+        subscribed = I.topic_filter(messages.select("seq", "topic", "payload"), patterns)
     unique = I.unique_messages(subscribed.select("seq", "payload"))
     return I.classified(unique, families)
 
 
-def ingest_messages(spark: SparkSession, messages: DataFrame, patterns: list[str],
+def ingest_messages(spark: SparkSession, messages: DataFrame, patterns,
                     families: list[str], sinks: IngestSinks, batch_id: str,
                     records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Write one batch of raw messages to the three sinks.
@@ -193,16 +199,11 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, filters: DataFrame,
                  families: DataFrame, sinks: IngestSinks, batch_id: str,
                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> DataFrame:
     """Batch ingest; returns the cell log as written."""
-    ingest_messages(spark, messages, sorted_patterns(filters), I.declared_family_names(families),
+    ingest_messages(spark, messages, filters, I.declared_family_names(families),
                     sinks, batch_id, records_per_file)
     return read_cell_log(spark, sinks.cell_log)
 
 
-def sorted_patterns(filters: DataFrame) -> list[str]:
-    from gaugeflow.functions.topics import enabled_patterns
-    return enabled_patterns(filters)
-
-
 def archive_replay(spark: SparkSession, archive: DataFrame, families: list[str]) -> DataFrame:
     """Rebuild the message cells from archived payload lines alone.
 

@@ -204,3 +204,25 @@ def test_wide_rows_and_preview(spark):
     assert sorted((r.ts, r.qualifier) for r in preview) == [
         (1447352139, "sensor1-flow"), (1447352139, "sensor1-level")]
     assert SC.preview_rows(st).count() == 11
+
+
+def test_topic_patterns_by_join_match_compiled(spark, monkeypatch):
+    from gaugeflow.functions import topics as T
+    # Made-up topics and subscriptions covering '+', a final '#', the root '#'
+    # pattern, empty levels and case.
+    topics = ["a/b/c", "a/b", "a/b/", "a", "A/b/c", "x/network/gw", "y/network/gw/z",
+              "a/bb/c", "", None, "q/r/s/t", "a/b/c/d/e"]
+    patterns = [("a/b/#", True), ("+/network/gw", True), ("q/+/s/+", True), ("a/+/c", True),
+                ("zz/#", False), ("a/b/#", True)]
+    msgs = spark.createDataFrame([(i, t) for i, t in enumerate(topics)], "seq bigint, topic string")
+    filters = spark.createDataFrame([(i, p, e) for i, (p, e) in enumerate(patterns)],
+                                    "filter_id bigint, pattern string, enabled boolean")
+    compiled = {r.seq for r in I.topic_filter_table(msgs, filters).collect()}
+    assert compiled == {0, 1, 2, 5, 7, 10, 11}
+    monkeypatch.setattr(T, "MAX_PATTERNS", 1)
+    joined = {r.seq for r in I.topic_filter_table(msgs, filters).collect()}
+    assert joined == compiled
+    everything = spark.createDataFrame([(0, "#", True)], "filter_id bigint, pattern string, "
+                                                         "enabled boolean")
+    assert {r.seq for r in I.topic_filter_table(msgs, everything).collect()} == \
+        {i for i, t in enumerate(topics) if t is not None}
