@@ -14,6 +14,8 @@ store is built once and every later query reads it with partition pruning.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gaugeflow.functions.timetext import local_time_to_epoch as _local_time
@@ -49,6 +51,7 @@ STORE_TABLES = INGEST_TABLES + ["cell_snapshot"]
 # DataFrames over tables the jobs wrote, kept per session so each table's
 # folders are listed once rather than per query.
 _OPENED: dict = {}
+_BUILDING = threading.Lock()
 
 def _read(spark, tables_dir, name) -> DataFrame:
     return read_table(spark, tables_dir, name)
@@ -88,17 +91,22 @@ def _ingested(spark, tables_dir) -> dict:
     """Run batch ingest once per input and code version; open its tables once."""
     sinks = ingest_sinks(spark, tables_dir)
     key = (id(spark), sinks.cell_log)
-    if key not in _OPENED:
-        batch_id = "b" + _fingerprint(spark, tables_dir, INGEST_TABLES)
-        log = PI.ingest_batch(spark, _read(spark, tables_dir, "sensor_messages"),
-                              _read(spark, tables_dir, "topic_filters"),
-                              _read(spark, tables_dir, "declared_families"), sinks, batch_id)
-        rejects = (PI.read_rejects(spark, sinks.rejects) if committed(spark, sinks.rejects)
-                   else spark.createDataFrame([], REJECTS))
-        _OPENED[key] = {"cell_log": log, "rejects": rejects}
+    with _BUILDING:
+        if key not in _OPENED:
+            _OPENED[key] = _ingest_and_open(spark, tables_dir, sinks)
     return _OPENED[key]
 
 
+def _ingest_and_open(spark, tables_dir, sinks) -> dict:
+    batch_id = "b" + _fingerprint(spark, tables_dir, INGEST_TABLES)
+    log = PI.ingest_batch(spark, _read(spark, tables_dir, "sensor_messages"),
+                          _read(spark, tables_dir, "topic_filters"),
+                          _read(spark, tables_dir, "declared_families"), sinks, batch_id)
+    rejects = (PI.read_rejects(spark, sinks.rejects) if committed(spark, sinks.rejects)
+               else spark.createDataFrame([], REJECTS))
+    return {"cell_log": log, "rejects": rejects}
+
+
 def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current cell table, built once per input and code version.
 
@@ -108,9 +116,12 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{scratch_root(spark)}/store-{_fingerprint(spark, tables_dir, STORE_TABLES)}"
     key = (id(spark), path)
     if key not in _OPENED:
-        _OPENED[key] = PS.build_store(
-            spark, _read(spark, tables_dir, "cell_snapshot"), _families(spark, tables_dir),
-            _cell_log(spark, tables_dir), path)
+        log = _cell_log(spark, tables_dir)
+        with _BUILDING:
+            if key not in _OPENED:
+                _OPENED[key] = PS.build_store(
+                    spark, _read(spark, tables_dir, "cell_snapshot"),
+                    _families(spark, tables_dir), log, path)
     return _OPENED[key]
 
 

@@ -127,3 +127,19 @@ def test_store_merge_stream_order_independent(spark, scratch):
     assert ok, msg
     value = got.where((F.col("ts") == 1447352145) & (F.col("qualifier") == "sensor1-level"))
     assert [r.raw for r in value.collect()] == ["12"]
+
+
+def test_source_copy_resumes_without_repeats(spark, scratch):
+    tables = os.path.join(data_root(), "sf0.001")
+    rows = table_rows(tables)
+    inbox, out, ckpt = scratch + "/inbox", scratch + "/landed", scratch + "/ckpt"
+    drop_file(inbox, "a.parquet", rows[:1000])
+    SI.start_source_copy(message_stream(spark, inbox, 1), out, ckpt, True).awaitTermination()
+    first = spark.read.parquet(out).count()
+    drop_file(inbox, "b.parquet", rows[1000:])
+    SI.start_source_copy(message_stream(spark, inbox, 1), out, ckpt, True).awaitTermination()
+    SI.start_source_copy(message_stream(spark, inbox, 1), out, ckpt, True).awaitTermination()
+    landed = spark.read.parquet(out).collect()
+    assert first == 1000 and len(landed) == len(rows)
+    ok, msg = same_rows(landed, rows)
+    assert ok, msg
