@@ -1,9 +1,9 @@
 """Cell resolution: last write wins, snapshot import and the merged store.
 
-All resolution is one hash-partitioned aggregation on the cell key
-``(ts, family, qualifier)`` with ``max_by`` over the write order, so copies and
-rewrites of one cell fold map-side before the shuffle; no window or self-join
-is needed.
+All resolution is one aggregation on the cell key ``(ts, family, qualifier)``
+taking the value of the largest write order, with a partial step before the
+shuffle, so copies and rewrites of one cell fold map-side; no window or
+self-join is needed.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ KEY = ["ts", "family", "qualifier"]
 BAD_KEY = "bad_key"
 UNKNOWN_FAMILY = "unknown_family"
 
-# Write order of a store cell: message writes (origin 1, ordered by seq then
-# pos) beat snapshot cells (origin 0, ordered by version then value).
-ORDER = "struct<origin:int,w1:bigint,w2:bigint,tie:string>"
+# Write order ``w`` of a store cell: struct(origin, w1, w2, tie).  Message
+# writes (origin 1, ordered by seq then pos) beat snapshot cells (origin 0,
+# ordered by version, then by value).
 
 
 def cell_upsert(cell_log: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def store_writes(store: DataFrame) -> DataFrame:
 
 def resolve_writes(writes: DataFrame) -> DataFrame:
     """The winning write of each cell, as a store row with its provenance."""
-    won = writes.groupBy(*KEY).agg(F.max_by(F.struct("raw", "w"), "w").alias("m"))
+    # Write orders are unique per cell (ties in a snapshot version fall back to
+    # the value itself), so the largest (w, raw) pair is the winning write.
+    won = writes.groupBy(*KEY).agg(F.max(F.struct("w", "raw")).alias("m"))
     return won.select(*KEY, F.col("m.raw").alias("raw"),
                       F.col("m.w.origin").alias("origin"), F.col("m.w.w1").alias("w1"),
                       F.col("m.w.w2").alias("w2"),
