@@ -167,10 +167,10 @@ def raw_archive(spark: SparkSession, tables_dir: str, records_per_file: int = 10
 
 
 def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the messages, then rebuild message cells from the archive alone."""
-    root = new_folder(spark, "archive")
-    PI.write_archive(spark, _classified(spark, tables_dir), root, "batch")
-    return PI.archive_replay(spark, PI.read_archive(spark, root), _families(spark, tables_dir))
+    """Rebuild message cells from the archive batch ingest wrote, alone."""
+    _ingested(spark, tables_dir)
+    archive = PI.read_archive(spark, ingest_sinks(spark, tables_dir).archive)
+    return PI.archive_replay(spark, archive, _families(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,12 +25,20 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE).parquet(path)
 
 
-def write_store(store: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write resolved store rows, clustered by (day, family) and sorted for skipping."""
+def write_store(store: DataFrame, path: str, mode: str = "errorifexists",
+                dynamic: bool = False) -> None:
+    """Write resolved store rows, clustered by (day, family) and sorted for skipping.
+
+    With ``dynamic`` an overwrite replaces only the partitions present in
+    ``store``.
+    """
     from gaugeflow.plans.ingest import cluster_by_partition
-    (cluster_by_partition(store.select(*STORE_COLUMNS), ["day", "family"])
-     .sortWithinPartitions("day", "family", "qualifier", "ts")
-     .write.mode(mode).partitionBy("day", "family").parquet(path))
+    writer = (cluster_by_partition(store.select(*STORE_COLUMNS), ["day", "family"])
+              .sortWithinPartitions("day", "family", "qualifier", "ts")
+              .write.mode(mode))
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day", "family").parquet(path)
 
 
 def build_store(spark: SparkSession, snapshot: DataFrame, families: list[str],
@@ -45,15 +53,15 @@ def build_store(spark: SparkSession, snapshot: DataFrame, families: list[str],
     return read_store(spark, path)
 
 
-def merge_into_store(spark: SparkSession, store_path: str, cell_log_batch: DataFrame,
-                     staging_path: str) -> None:
+def merge_into_store(spark: SparkSession, store_path: str, cell_log_batch: DataFrame) -> None:
     """Merge a batch of cell-log rows into the store in place.
 
     Only the (day, family) partitions the batch touches are read, merged with
-    the batch by write order and rewritten (dynamic partition overwrite).  The
-    merged partitions are first written to ``staging_path`` because a job may
-    not overwrite the files it reads.  Merging the same batch twice gives the
-    same table.
+    the batch by write order and rewritten with dynamic partition overwrite:
+    Spark writes the new partitions to a staging folder and swaps them in at
+    commit, after every task has read the old files, so the untouched
+    partitions stay as they are.  Merging the same batch twice gives the same
+    table.
     """
     batch = cell_log_batch.persist()
     try:
@@ -69,10 +77,7 @@ def merge_into_store(spark: SparkSession, store_path: str, cell_log_batch: DataF
                 pairs = spark.createDataFrame(touched, "day bigint, family string")
                 current = current.join(F.broadcast(pairs), ["day", "family"], "left_semi")
             writes = C.store_writes(current).unionByName(writes)
-        write_store(C.resolve_writes(writes), staging_path)
-        merged = read_store(spark, staging_path)
-        (merged.select(*STORE_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "family").parquet(store_path))
+        merged = C.resolve_writes(writes)
+        write_store(merged, store_path, mode="overwrite", dynamic=True)
     finally:
         batch.unpersist()

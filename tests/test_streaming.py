@@ -118,8 +118,7 @@ def test_store_merge_stream_order_independent(spark, scratch):
     for i, batch in enumerate(batches):
         drop_file(inbox, f"b{i}.parquet", batch)
         q = SI.start_store_merge(message_stream(spark, inbox, 1), FX.PATTERNS, FX.FAMILIES,
-                                 store_path, ckpt, scratch + f"/staging{i}",
-                                 available_now=True)
+                                 store_path, ckpt, available_now=True)
         q.awaitTermination()
     got = PS.read_store(spark, store_path).select("ts", "family", "qualifier", "raw", "day")
     want = FX.store(spark).select("ts", "family", "qualifier", "raw", "day")
