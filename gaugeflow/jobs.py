@@ -62,12 +62,21 @@ def _fingerprint(spark, tables_dir, names) -> str:
     return input_fingerprint(spark, paths) + code_fingerprint()
 
 
+def _settings_memo(spark, tables_dir, name, compute):
+    """A small settings value (pattern or family list), computed once per input."""
+    key = (id(spark), name, table_path(tables_dir, name),
+           input_fingerprint(spark, [table_path(tables_dir, name)]))
+    if key not in _OPENED:
+        _OPENED[key] = compute(_read(spark, tables_dir, name))
+    return _OPENED[key]
+
+
 def _patterns(spark, tables_dir) -> list[str]:
-    return enabled_patterns(_read(spark, tables_dir, "topic_filters"))
+    return _settings_memo(spark, tables_dir, "topic_filters", enabled_patterns)
 
 
 def _families(spark, tables_dir) -> list[str]:
-    return I.declared_family_names(_read(spark, tables_dir, "declared_families"))
+    return _settings_memo(spark, tables_dir, "declared_families", I.declared_family_names)
 
 
 def _subscribed(spark, tables_dir, cols) -> DataFrame:
@@ -158,11 +167,18 @@ def reject_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingested(spark, tables_dir)["rejects"]
 
 
-def raw_archive(spark: SparkSession, tables_dir: str, records_per_file: int = 100_000) -> DataFrame:
-    """Archive subscribed payloads as text files and read the lines back."""
+def raw_archive(spark: SparkSession, tables_dir: str,
+                records_per_file: int = PI.DEFAULT_RECORDS_PER_FILE) -> DataFrame:
+    """The archived payload lines, read back from the text files.
+
+    With the default file size this is the archive batch ingest wrote; another
+    ``records_per_file`` writes a separate archive with that cap.
+    """
+    if records_per_file == PI.DEFAULT_RECORDS_PER_FILE:
+        _ingested(spark, tables_dir)
+        return PI.read_archive(spark, ingest_sinks(spark, tables_dir).archive)
     root = new_folder(spark, "archive")
-    PI.write_archive(spark, _classified(spark, tables_dir), root, "batch",
-                     records_per_file)
+    PI.write_archive(spark, _classified(spark, tables_dir), root, "batch", records_per_file)
     return PI.read_archive(spark, root)
 
 

@@ -31,7 +31,7 @@ LEDGER_SPAN = 1 << 20
 # Partition values a batch may list explicitly for pruning; above it the
 # anti-join reads the whole sink (still exact, just slower).
 MAX_PRUNE_VALUES = 10_000
-DEFAULT_RECORDS_PER_FILE = 1_000_000
+DEFAULT_RECORDS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
