@@ -23,14 +23,16 @@ def is_number(raw: Column) -> Column:
 
 
 def to_float32(raw: Column) -> Column:
-    """The number rounded to the nearest 32-bit float; null when not a number."""
-    core = F.regexp_extract(raw, r"(?s)\A[\x00-\x20]*(.*?)[\x00-\x20]*\z", 1)
-    word = F.lower(core)
+    """The number rounded to the nearest 32-bit float; null when not a number.
+
+    Spark's string-to-float cast already trims characters up to U+0020, rounds
+    decimal text directly to the nearest float and reads every infinity
+    spelling; only signed NaN spellings need help.  The pattern check keeps
+    out what the cast would also accept ('1f', '1d').
+    """
     return (F.when(~is_number(raw), F.lit(None).cast("float"))
-            .when(word.rlike(r"\A[+-]?nan\z"), F.lit(float("nan")).cast("float"))
-            .when(word.rlike(r"\A\+?inf(?:inity)?\z"), F.lit(float("inf")).cast("float"))
-            .when(word.rlike(r"\A-inf(?:inity)?\z"), F.lit(float("-inf")).cast("float"))
-            .otherwise(core.try_cast("float")))
+            .when(F.lower(raw).contains("nan"), F.lit(float("nan")).cast("float"))
+            .otherwise(raw.try_cast("float")))
 
 
 def float32_or_fail(raw: Column, context: Column | str = "value") -> Column:

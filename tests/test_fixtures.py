@@ -243,3 +243,28 @@ def test_archive_replay_without_corrections(spark, scratch):
     replay = PI.archive_replay(spark, lines, FX.FAMILIES).select("ts", "family", "qualifier", "raw")
     expected = C.cell_upsert(FX.cell_log(spark, rows))
     assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, expected.collect()))
+
+
+NUMBERS = {" 3.5": 3.5, "1e3": 1000.0, "+7": 7.0, ".5": 0.5, "5.": 5.0, "0.1": 0.1,
+           "16777217": 16777216.0, "1e40": float("inf"), "-0": -0.0, "\t2\n": 2.0,
+           "nan": "nan", "-NaN": "nan", "+nan ": "nan", "inf": float("inf"),
+           "-Infinity": float("-inf"), " +INF\n": float("inf"), "1E-2": 0.01}
+NOT_NUMBERS = ["on", "off", "", "ERR", "--", "0x1F", "null", "1f", "1d", "1.2.3", "e5", ".",
+               "+", "1e", "1e+", "nanx", "in f", "1,5", "١٢"]
+
+
+def test_number_spellings(spark):
+    from gaugeflow.functions.numbers import is_number, to_float32
+    texts = list(NUMBERS) + NOT_NUMBERS + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "raw string")
+    got = {r.raw: (r.ok, r.v) for r in df.select(
+        "raw", is_number(F.col("raw")).alias("ok"), to_float32(F.col("raw")).alias("v")).collect()}
+    for text, want in NUMBERS.items():
+        ok, value = got[text]
+        assert ok, text
+        if want == "nan":
+            assert value != value, text
+        else:
+            assert f32(value) == f32(want), text
+    for text in NOT_NUMBERS + [None]:
+        assert got[text] == (False, None), text
