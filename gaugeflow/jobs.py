@@ -205,6 +205,13 @@ def late_messages(spark: SparkSession, tables_dir: str, threshold_seconds: int =
     return A.late_messages(stored, threshold_seconds)
 
 
+def device_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscribed topic, how many messages came and how recent they are."""
+    subscribed = _subscribed(spark, tables_dir, ["seq", "topic", "payload", "received_at"])
+    classified = I.classified(I.unique_messages(subscribed), _families(spark, tables_dir))
+    return A.device_last_seen(classified)
+
+
 def unsubscribed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unsubscribed_topics(_read(spark, tables_dir, "sensor_messages")
                                  .select("seq", "topic"), _read(spark, tables_dir, "topic_filters"))
@@ -318,6 +325,12 @@ def bucket_summary(spark: SparkSession, tables_dir: str, selector: str = TANK_LE
     return Q.bucket_summary(store(spark, tables_dir), selector, start, stop, length)
 
 
+def bucket_counts(spark: SparkSession, tables_dir: str, selector: str = TANK_LEVEL,
+                  start: int = MONTH_START, stop: int = MONTH_STOP,
+                  length: int = HOUR) -> DataFrame:
+    return Q.bucket_counts(store(spark, tables_dir), selector, start, stop, length)
+
+
 def all_series_downsample(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
                           stop: int = MONTH_STOP, length: int = HOUR,
                           aggregator: str = "Max") -> DataFrame:

@@ -130,3 +130,9 @@ def summarize(assigned: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return assigned.groupBy(*keys).agg(
         F.max("ts").alias("x"), F.max(v).alias("max_y"), F.min(v).alias("min_y"),
         F.avg(v).alias("mean_y"), (F.max(v) - F.min(v)).alias("range_y"))
+
+
+def point_counts(assigned: DataFrame) -> DataFrame:
+    """Per non-empty bucket: the latest timestamp and the number of points in it."""
+    return assigned.groupBy("bucket").agg(F.max("ts").alias("x"),
+                                          F.count(F.lit(1)).alias("points"))

@@ -63,6 +63,12 @@ def bucket_summary(store: DataFrame, selector: str, start: int, stop: int,
     return B.summarize(bucket_assign(store, selector, start, stop, length))
 
 
+def bucket_counts(store: DataFrame, selector: str, start: int, stop: int,
+                  length: int) -> DataFrame:
+    """How many points lie behind each bucket of a query (edge points count twice)."""
+    return B.point_counts(bucket_assign(store, selector, start, stop, length))
+
+
 def all_series_downsample(store: DataFrame, start: int, stop: int, length: int,
                           aggregator: str = "Max") -> DataFrame:
     """Every series of the store downsampled on its own over one range.
