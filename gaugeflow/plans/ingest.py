@@ -5,8 +5,9 @@ micro-batch, adds nothing:
 
 * the cell log (Parquet, partitioned by ``day`` and ``family``) and the reject
   table are appended after an anti-join against the ``seq`` values they
-  already hold; every row of one message lands in one file, so a half-finished
-  earlier attempt can only have stored whole messages;
+  already hold; all rows of one message are written by one task, and Spark
+  commits a task's files together, so a failed earlier attempt leaves whole
+  messages or none;
 * the archive writes each batch under its own folder, once, and keeps a ledger
   of archived ``seq`` values (partitioned by a ``seq`` range) to skip repeated
   deliveries that arrive in later batches.

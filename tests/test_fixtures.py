@@ -132,6 +132,7 @@ def test_argument_errors(spark):
     assert Q.sensor_query(st, "data:sensor1-level", FX.E, FX.S, FX.L, "Max").count() == 0
 
 
+# Made-up payloads, one per reject rule and odd-but-storable form.
 REJECTS = [
     (None, "too_few_fields"), ("", "too_few_fields"),
     ("1447352139,data:sensor1", "too_few_fields"),
@@ -245,6 +246,7 @@ def test_archive_replay_without_corrections(spark, scratch):
     assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, expected.collect()))
 
 
+# Made-up stored values: number spellings and text that is not a number.
 NUMBERS = {" 3.5": 3.5, "1e3": 1000.0, "+7": 7.0, ".5": 0.5, "5.": 5.0, "0.1": 0.1,
            "16777217": 16777216.0, "1e40": float("inf"), "-0": -0.0, "\t2\n": 2.0,
            "nan": "nan", "-NaN": "nan", "+nan ": "nan", "inf": float("inf"),
