@@ -53,6 +53,7 @@ STORE_TABLES = INGEST_TABLES + ["cell_snapshot"]
 _OPENED: dict = {}
 _BUILDING = threading.Lock()
 
+
 def _read(spark, tables_dir, name) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
