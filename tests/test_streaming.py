@@ -142,3 +142,22 @@ def test_source_copy_resumes_without_repeats(spark, scratch):
     assert first == 1000 and len(landed) == len(rows)
     ok, msg = same_rows(landed, rows)
     assert ok, msg
+
+
+def test_three_runs_sharing_checkpoints(spark, scratch):
+    from gaugeflow.operators import cells as C2
+    inbox, ckpt = scratch + "/inbox", scratch + "/ckpt"
+    sinks = PI.IngestSinks.under(scratch + "/sinks")
+    at = dt.datetime(2015, 11, 12, tzinfo=dt.timezone.utc)
+    rows = [(s, t, p, at) for s, t, p in FX.MESSAGES_F1]
+    expected = [(11, 10, "77"), (12, 11, "12"), (12, 11, "12")]
+    for run, new in enumerate([rows[:10], rows[10:], None]):
+        if new:
+            drop_file(inbox, f"run{run}.parquet", new)
+        run_ingest(spark, inbox, sinks, ckpt, FX.PATTERNS, FX.FAMILIES)
+        log = PI.read_cell_log(spark, sinks.cell_log)
+        value = (C2.cell_upsert(log).where((F.col("ts") == 1447352145)
+                                           & (F.col("qualifier") == "sensor1-level"))
+                 .collect()[0].raw)
+        assert (log.count(), PI.read_archive(spark, sinks.archive).count(), value) == \
+            expected[run]
