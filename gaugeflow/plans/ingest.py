@@ -54,6 +54,19 @@ def _few_values(df: DataFrame, column: str):
     return [r[column] for r in rows]
 
 
+def _seq_window(df: DataFrame):
+    """Predicate keeping stored rows whose seq lies in the batch's seq range.
+
+    Delivery numbers grow with time, so files of earlier batches hold lower
+    ranges and Parquet statistics skip them; a redelivered old message only
+    widens the range, so the check stays exact.
+    """
+    lo, hi = df.agg(F.min("seq"), F.max("seq")).collect()[0]
+    if lo is None:
+        return F.lit(False)
+    return F.col("seq").between(F.lit(lo), F.lit(hi))
+
+
 def read_cell_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELL_LOG).parquet(path).select(*CELL_LOG.fieldNames())
 
@@ -86,7 +99,7 @@ def append_cells(spark: SparkSession, cells: DataFrame, path: str,
     """Append cell-log rows of messages the log does not hold yet."""
     new = cells
     if committed(spark, path):
-        existing = read_cell_log(spark, path)
+        existing = read_cell_log(spark, path).where(_seq_window(cells))
         days = _few_values(cells, "day")
         if days is not None:
             existing = existing.where(F.col("day").isin(days))
@@ -101,7 +114,7 @@ def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append reject rows of messages the table does not hold yet."""
     new = rejects
     if committed(spark, path):
-        seen = read_rejects(spark, path).select("seq").distinct()
+        seen = read_rejects(spark, path).where(_seq_window(rejects)).select("seq").distinct()
         new = rejects.join(seen, "seq", "left_anti")
     new.select(*REJECTS.fieldNames()).write.mode("append").parquet(path)
 
