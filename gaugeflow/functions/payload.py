@@ -54,7 +54,19 @@ def second_part(field: Column) -> Column:
     return F.substring_index(F.substring_index(field, ":", 2), ":", -1)
 
 
-def classify_columns(cleaned: Column, families: list[str]) -> dict[str, Column]:
+def family_declared(family: Column, declared) -> Column:
+    """Whether ``family`` is declared, from a family list or a boolean column."""
+    if isinstance(declared, Column):
+        return F.coalesce(declared, F.lit(False))
+    return family.isin(list(declared))
+
+
+def family_of(cleaned: Column) -> Column:
+    """The family of a cleaned payload: field 1 up to its first ':'."""
+    return before_first_colon(F.substring_index(F.substring_index(cleaned, ",", 2), ",", -1))
+
+
+def classify_columns(cleaned: Column, declared) -> dict[str, Column]:
     """Key, family, sensor and reject reason of a cleaned payload.
 
     Each rule is one regular expression over the cleaned text rather than a
@@ -70,5 +82,5 @@ def classify_columns(cleaned: Column, families: list[str]) -> dict[str, Column]:
               .when(ts.isNull(), F.lit(BAD_KEY))
               .when(f1.rlike(_NO_VALUE_FIELD), F.lit(BAD_SERIES))
               .when(pairs.rlike(_NO_VALUE_PAIR), F.lit(BAD_PAIR))
-              .when(~family.isin(families), F.lit(UNKNOWN_FAMILY)))
+              .when(~family_declared(family, declared), F.lit(UNKNOWN_FAMILY)))
     return {"ts": ts, "family": family, "sensor": second_part(f1), "reason": reason}

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from gaugeflow.functions.payload import SECONDS_PER_DAY
+from gaugeflow.functions.payload import SECONDS_PER_DAY, family_declared
+from gaugeflow.operators.ingest import with_declared
 
 KEY = ["ts", "family", "qualifier"]
 
@@ -38,15 +39,16 @@ def overwritten_cells(cell_log: DataFrame) -> DataFrame:
             .where(F.col("writes") > 1))
 
 
-def _snapshot_checked(snapshot: DataFrame, families: list[str]) -> DataFrame:
+def _snapshot_checked(snapshot: DataFrame, families) -> DataFrame:
+    checked, declared = with_declared(snapshot, "family", families)
     key_ok = F.col("row_key").rlike(r"\A[0-9]+\z")
     ts = F.when(key_ok, F.col("row_key").try_cast("bigint"))
     reason = (F.when(ts.isNull(), F.lit(BAD_KEY))
-              .when(~F.col("family").isin(families), F.lit(UNKNOWN_FAMILY)))
-    return snapshot.select("*", ts.alias("_ts"), reason.alias("_reason"))
+              .when(~family_declared(F.col("family"), declared), F.lit(UNKNOWN_FAMILY)))
+    return checked.select(*snapshot.columns, ts.alias("_ts"), reason.alias("_reason"))
 
 
-def snapshot_rejects(snapshot: DataFrame, families: list[str]) -> DataFrame:
+def snapshot_rejects(snapshot: DataFrame, families) -> DataFrame:
     """Exported cells that cannot enter the store, each listed once."""
     return (_snapshot_checked(snapshot, families)
             .where(F.col("_reason").isNotNull())
@@ -55,7 +57,7 @@ def snapshot_rejects(snapshot: DataFrame, families: list[str]) -> DataFrame:
             .distinct())
 
 
-def snapshot_writes(snapshot: DataFrame, families: list[str]) -> DataFrame:
+def snapshot_writes(snapshot: DataFrame, families) -> DataFrame:
     """Usable snapshot rows as store writes (cell key, raw, write order)."""
     return (_snapshot_checked(snapshot, families)
             .where(F.col("_reason").isNull())
@@ -95,12 +97,12 @@ def resolve_writes(writes: DataFrame) -> DataFrame:
                       F.expr(f"ts div {SECONDS_PER_DAY}").alias("day"))
 
 
-def snapshot_cells(snapshot: DataFrame, families: list[str]) -> DataFrame:
+def snapshot_cells(snapshot: DataFrame, families) -> DataFrame:
     """Current cells of the export: newest version, then greatest value, wins."""
     return resolve_writes(snapshot_writes(snapshot, families)).select(*KEY, "raw")
 
 
-def store_merge(snapshot: DataFrame, families: list[str], cell_log: DataFrame) -> DataFrame:
+def store_merge(snapshot: DataFrame, families, cell_log: DataFrame) -> DataFrame:
     """The store: snapshot cells upserted with every message cell.
 
     A message cell replaces the snapshot cell of the same key whatever the
@@ -110,7 +112,7 @@ def store_merge(snapshot: DataFrame, families: list[str], cell_log: DataFrame) -
                           .unionByName(message_writes(cell_log)))
 
 
-def merge_conflicts(snapshot: DataFrame, families: list[str],
+def merge_conflicts(snapshot: DataFrame, families,
                     cell_log: DataFrame) -> DataFrame:
     """Cells whose exported value a message overwrote with a different value.
 

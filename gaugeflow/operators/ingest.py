@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from gaugeflow.functions.payload import (SECONDS_PER_DAY, before_first_colon,
-                                         classify_columns, clean_payload,
+                                         classify_columns, clean_payload, family_of,
                                          payload_fields, second_part)
 from gaugeflow.functions.topics import (TooManyPatterns, enabled_patterns, matching_topics,
                                         topic_predicate)
@@ -20,14 +20,35 @@ from gaugeflow.functions.topics import (TooManyPatterns, enabled_patterns, match
 MAX_FAMILIES = 100_000
 
 
-def declared_family_names(families: DataFrame) -> list[str]:
+def declared_family_names(families: DataFrame):
+    """The declared family names as a sorted list, or the table itself if long.
+
+    Every function taking ``families`` accepts either form: a list becomes an
+    ``isin`` test, a table a left join on the family.
+    """
     rows = (families.select("family").where(F.col("family").isNotNull())
             .distinct().limit(MAX_FAMILIES + 1).collect())
     if len(rows) > MAX_FAMILIES:
-        raise ValueError(f"more than {MAX_FAMILIES} declared families")
+        return families
     return sorted(r["family"] for r in rows)
 
 
+def with_declared(df: DataFrame, family: str, families) -> tuple[DataFrame, object]:
+    """``df`` and what tells whether its ``family`` column is declared.
+
+    For a list that is the list; for a table, ``df`` gains a boolean
+    ``_declared`` column from a left join (adaptive execution splits a heavy
+    family) and that column is returned.
+    """
+    if not isinstance(families, DataFrame):
+        return df, families
+    table = (families.where(F.col("family").isNotNull())
+             .select(F.col("family").alias("_declared_family")).distinct()
+             .withColumn("_declared", F.lit(True)))
+    joined = df.join(table, df[family] == table["_declared_family"], "left")
+    return joined.drop("_declared_family"), F.col("_declared")
+
+
 def topic_filter(messages: DataFrame, patterns: list[str]) -> DataFrame:
     """Messages whose topic matches one of the enabled ``patterns``.
 
@@ -66,16 +87,19 @@ def unique_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def classified(messages: DataFrame, families: list[str]) -> DataFrame:
+def classified(messages: DataFrame, families) -> DataFrame:
     """Adds ``_ts``, ``_family``, ``_sensor``, ``_reason`` and ``_clean`` columns.
 
     The cleaned payload is computed once in its own projection so the rules
     below share it.
     """
     cleaned = messages.select("*", clean_payload(F.col("payload")).alias("_clean"))
-    parts = classify_columns(F.col("_clean"), families)
-    return cleaned.select("*", *[parts[k].alias("_" + k) for k in
-                                 ("ts", "family", "sensor", "reason")])
+    cleaned, declared = with_declared(
+        cleaned.withColumn("_family_key", family_of(F.col("_clean"))), "_family_key", families)
+    parts = classify_columns(F.col("_clean"), declared)
+    out = cleaned.select("*", *[parts[k].alias("_" + k) for k in
+                                ("ts", "family", "sensor", "reason")])
+    return out.drop("_family_key", "_declared")
 
 
 def parse_messages(classified_messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -167,7 +167,7 @@ def mark_batch_done(spark: SparkSession, sink: str, batch_id: str) -> None:
         spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(folder)
 
 
-def prepare_messages(messages: DataFrame, patterns, families: list[str]) -> DataFrame:
+def prepare_messages(messages: DataFrame, patterns, families) -> DataFrame:
     """Subscribed, de-duplicated and classified messages of one batch.
 
     ``patterns`` is a list of enabled patterns or the subscription table.
@@ -181,7 +181,7 @@ def prepare_messages(messages: DataFrame, patterns, families: list[str]) -> Data
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, patterns,
-                    families: list[str], sinks: IngestSinks, batch_id: str,
+                    families, sinks: IngestSinks, batch_id: str,
                     records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Write one batch of raw messages to the three sinks.
 
@@ -218,7 +218,7 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, filters: DataFrame,
     return read_cell_log(spark, sinks.cell_log)
 
 
-def archive_replay(spark: SparkSession, archive: DataFrame, families: list[str]) -> DataFrame:
+def archive_replay(spark: SparkSession, archive: DataFrame, families) -> DataFrame:
     """Rebuild the message cells from archived payload lines alone.
 
     The archive keeps payload text only, not delivery numbers, so the order

@@ -41,7 +41,7 @@ def write_store(store: DataFrame, path: str, mode: str = "errorifexists",
     writer.partitionBy("day", "family").parquet(path)
 
 
-def build_store(spark: SparkSession, snapshot: DataFrame, families: list[str],
+def build_store(spark: SparkSession, snapshot: DataFrame, families,
                 cell_log: DataFrame, path: str) -> DataFrame:
     """Merge snapshot and message cells into a new store at ``path``.
 

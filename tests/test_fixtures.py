@@ -270,3 +270,28 @@ def test_number_spellings(spark):
             assert f32(value) == f32(want), text
     for text in NOT_NUMBERS + [None]:
         assert got[text] == (False, None), text
+
+
+def test_family_table_path_matches_list(spark, monkeypatch):
+    import os
+    from gaugeflow import jobs
+    from gaugeflow.operators import cells as C
+    from tests.conftest import data_root
+    tables = os.path.join(data_root(), "odd")
+    families_table = jobs._read(spark, tables, "declared_families")
+    as_list = I.declared_family_names(families_table)
+    monkeypatch.setattr(I, "MAX_FAMILIES", 0)
+    as_table = I.declared_family_names(families_table)
+    assert isinstance(as_list, list) and not isinstance(as_table, list)
+    messages = I.unique_messages(jobs._read(spark, tables, "sensor_messages")
+                                 .select("seq", "payload"))
+    for families_arg in (as_list, as_table):
+        c = I.classified(messages, families_arg)
+        got = sorted((r.seq, r.reason) for r in I.reject_messages(c).collect())
+        if families_arg is as_list:
+            want = got
+        assert got == want
+    snapshot = jobs._read(spark, tables, "cell_snapshot")
+    a = sorted(map(tuple, C.snapshot_rejects(snapshot, as_list).collect()))
+    b = sorted(map(tuple, C.snapshot_rejects(snapshot, as_table).collect()))
+    assert a == b and len(a) > 0
