@@ -27,7 +27,10 @@ def selected_cells(store: DataFrame, selector: str | None, start: int | None,
 
 def first_present(store: DataFrame, selector: str, start: int, stop: int) -> DataFrame:
     """Per timestamp in [start, stop), the first present selected cell."""
-    cells, _ = selected_cells(store, selector, start, stop)
+    cells, series = selected_cells(store, selector, start, stop)
+    if series is not None and len(series) == 1:
+        # One series has one cell per timestamp: nothing to coalesce.
+        return cells.select("ts", "family", "qualifier", "raw")
     return B.first_present(cells)
 
 
