@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, functions as F
 
 from gaugeflow.functions.payload import SECONDS_PER_DAY
@@ -51,25 +53,52 @@ def select_series(cells: DataFrame, selector: str | list[tuple[str, str]] | None
     return cells.where(series_predicate(series))
 
 
+def _day_partitions(df: DataFrame) -> list[int] | None:
+    """Day partition values of a store read from files, from its file listing."""
+    days = set()
+    for path in df.inputFiles():
+        match = re.search(r"/day=(-?[0-9]+)/", path)
+        if match is None:
+            return None
+        days.add(int(match.group(1)))
+    return sorted(days)
+
+
 def preview_rows(store: DataFrame, families: list[str] | None = None,
                  start: int | None = None, limit: int | None = None) -> DataFrame:
     """Every cell of the first ``limit`` timestamps from ``start``, in whole families.
 
-    The limit counts distinct timestamps.  The cut-off timestamp comes from a
-    top-k of distinct keys (a per-partition top-k then a merge), and the cells
-    are then read with a plain range predicate instead of a join.
+    The limit counts distinct timestamps.  On a store partitioned by day the
+    scan grows like a key-ordered scan would: it reads the first day folder
+    from ``start``, then twice as many, and so on, until those days hold
+    ``limit`` distinct timestamps (days are key ranges, so the first
+    timestamps of all later days come after them).  The cut-off timestamp is
+    then a top-k of distinct keys, and the cells are read with a plain range
+    predicate instead of a join.
     """
     cells = store
     if families is not None:
         cells = cells.where(F.col("family").isin(list(families)))
     cells = range_scan(cells, start, None)
-    if limit is not None:
-        if limit <= 0:
-            return cells.limit(0).select(*CELL_COLUMNS)
-        last = (cells.select("ts").distinct().orderBy("ts").limit(limit)
-                .agg(F.max("ts").alias("last")))
-        cells = cells.where(F.col("ts") <= last.scalar())
-    return cells.select(*CELL_COLUMNS)
+    if limit is None:
+        return cells.select(*CELL_COLUMNS)
+    if limit <= 0:
+        return cells.limit(0).select(*CELL_COLUMNS)
+    days = _day_partitions(cells) if "day" in cells.columns else None
+    if days and start is not None:
+        days = [d for d in days if d >= day_of(start)]
+    if days:
+        take = 1
+        while take < len(days):
+            found = (cells.where(F.col("day").isin(days[:take])).select("ts").distinct()
+                     .limit(limit).count())
+            if found >= limit:
+                break
+            take *= 2
+        cells = cells.where(F.col("day") <= F.lit(days[min(take, len(days)) - 1]))
+    last = (cells.select("ts").distinct().orderBy("ts").limit(limit)
+            .agg(F.max("ts").alias("last")))
+    return cells.where(F.col("ts") <= last.scalar()).select(*CELL_COLUMNS)
 
 
 def wide_rows(cells: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
