@@ -161,3 +161,16 @@ def test_three_runs_sharing_checkpoints(spark, scratch):
                  .collect()[0].raw)
         assert (log.count(), PI.read_archive(spark, sinks.archive).count(), value) == \
             expected[run]
+
+
+def test_store_merge_replay_changes_nothing(spark, scratch):
+    store_path = scratch + "/store"
+    empty = spark.createDataFrame([], "row_key string, family string, qualifier string, "
+                                      "value string, version bigint")
+    PS.write_store(C.resolve_writes(C.snapshot_writes(empty, FX.FAMILIES)), store_path)
+    cells = FX.cell_log(spark)
+    PS.merge_into_store(spark, store_path, cells)
+    once = sorted(map(tuple, PS.read_store(spark, store_path).collect()))
+    PS.merge_into_store(spark, store_path, cells)          # a replayed micro-batch
+    twice = sorted(map(tuple, PS.read_store(spark, store_path).collect()))
+    assert once == twice and len(once) == 11
