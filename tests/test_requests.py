@@ -125,3 +125,12 @@ def test_request_bins_cover_long_ranges(spark):
     bins = RQ._request_bins(df).groupBy("request_id").count().collect()
     assert all(r["count"] <= RQ.MAX_BINS + 1 for r in bins)
     assert len(bins) == 4
+
+
+def test_shuffle_join_path_matches_broadcast(spark, monkeypatch):
+    tables = os.path.join(data_root(), "sf0.001")
+    broadcast = sorted(map(tuple, jobs.request_batch(spark, tables).collect()))
+    monkeypatch.setattr(RQ, "BROADCAST_ROWS", 0)
+    shuffled = sorted(map(tuple, jobs.request_batch(spark, tables).collect()))
+    assert len(broadcast) == len(shuffled) > 0
+    assert all(a[:3] == b[:3] and close(a[3], b[3]) for a, b in zip(broadcast, shuffled))
