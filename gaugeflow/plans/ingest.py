@@ -119,6 +119,33 @@ def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     new.select(*REJECTS.fieldNames()).write.mode("append").parquet(path)
 
 
+def not_seen_before(spark: SparkSession, rows: DataFrame, ledger_root: str,
+                    batch_id: str) -> DataFrame:
+    """Rows whose ``seq`` no other batch recorded in the ledger, plus ``bucket``.
+
+    A ledger keeps the ``seq`` values each batch handled, under
+    ``batch=<id>/bucket=<seq div span>``; only the buckets of this batch's
+    ``seq`` values are read.  The batch's own entries are ignored, so a
+    replayed batch finds the same rows again.
+    """
+    batch = rows.withColumn("bucket", F.call_function("div", F.col("seq"), F.lit(LEDGER_SPAN)))
+    if not path_exists(spark, ledger_root):
+        return batch
+    prior = (spark.read.schema("seq bigint, batch string, bucket bigint")
+             .parquet(ledger_root).where(F.col("batch") != batch_id))
+    buckets = _few_values(batch, "bucket")
+    if buckets is not None:
+        prior = prior.where(F.col("bucket").isin(buckets))
+    return batch.join(prior.select("seq", "bucket").distinct(), ["seq", "bucket"], "left_anti")
+
+
+def record_seen(spark: SparkSession, rows: DataFrame, ledger_root: str, batch_id: str) -> None:
+    """Record the ``seq`` values of a batch (with ``bucket``) in the ledger, once."""
+    folder = f"{ledger_root.rstrip('/')}/batch={batch_id}"
+    if not committed(spark, folder):
+        rows.select("seq", "bucket").write.mode("append").partitionBy("bucket").parquet(folder)
+
+
 def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
                   batch_id: str, records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
     """Archive payloads of one batch of unique subscribed messages, verbatim.
@@ -132,22 +159,10 @@ def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
     ledger_dir = f"{ledger_root}/batch={batch_id}"
     if committed(spark, lines_dir) and committed(spark, ledger_dir):
         return
-    batch = messages.select("seq", "payload",
-                            F.call_function("div", F.col("seq"), F.lit(LEDGER_SPAN))
-                            .alias("bucket"))
-    if path_exists(spark, ledger_root):
-        prior = (spark.read.schema("seq bigint, batch string, bucket bigint")
-                 .parquet(ledger_root).where(F.col("batch") != batch_id))
-        buckets = _few_values(batch, "bucket")
-        if buckets is not None:
-            prior = prior.where(F.col("bucket").isin(buckets))
-        batch = batch.join(prior.select("seq", "bucket").distinct(), ["seq", "bucket"],
-                           "left_anti")
+    batch = not_seen_before(spark, messages.select("seq", "payload"), ledger_root, batch_id)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if not committed(spark, ledger_dir):
-            (batch.select("seq", "bucket").write.mode("append")
-             .partitionBy("bucket").parquet(ledger_dir))
+        record_seen(spark, batch, ledger_root, batch_id)
         if not committed(spark, lines_dir):
             (I.archive_lines(batch).write.mode("append")
              .option("maxRecordsPerFile", records_per_file).text(lines_dir))
