@@ -54,6 +54,11 @@ _OPENED: dict = {}
 _BUILDING = threading.Lock()
 
 
+def _session_key(spark) -> tuple:
+    """Identifies a live session; a restarted context gets a new application id."""
+    return (spark.sparkContext.applicationId, id(spark))
+
+
 def _read(spark, tables_dir, name) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
@@ -65,7 +70,7 @@ def _fingerprint(spark, tables_dir, names) -> str:
 
 def _settings_memo(spark, tables_dir, name, compute):
     """A small settings value (pattern or family list), computed once per input."""
-    key = (id(spark), name, table_path(tables_dir, name),
+    key = (_session_key(spark), name, table_path(tables_dir, name),
            input_fingerprint(spark, [table_path(tables_dir, name)]))
     if key not in _OPENED:
         _OPENED[key] = compute(_read(spark, tables_dir, name))
@@ -100,7 +105,7 @@ def _cell_log(spark, tables_dir) -> DataFrame:
 def _ingested(spark, tables_dir) -> dict:
     """Run batch ingest once per input and code version; open its tables once."""
     sinks = ingest_sinks(spark, tables_dir)
-    key = (id(spark), sinks.cell_log)
+    key = (_session_key(spark), sinks.cell_log)
     with _BUILDING:
         if key not in _OPENED:
             _OPENED[key] = _ingest_and_open(spark, tables_dir, sinks)
@@ -124,7 +129,7 @@ def store(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder per day and family) is done once, not per query.
     """
     path = f"{scratch_root(spark)}/store-{_fingerprint(spark, tables_dir, STORE_TABLES)}"
-    key = (id(spark), path)
+    key = (_session_key(spark), path)
     if key not in _OPENED:
         log = _cell_log(spark, tables_dir)
         with _BUILDING:
