@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, functions as F
 
 from gaugeflow.functions.payload import SECONDS_PER_DAY
-from gaugeflow.functions.selectors import parse_selectors
+from gaugeflow.functions.selectors import byte_order, parse_selectors
 from gaugeflow.schemas import CELL_COLUMNS
 
 
@@ -107,7 +107,6 @@ def wide_rows(cells: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
     ``line`` is ``ts,v1,v2,...`` with the present values in (family,
     qualifier) byte order and no placeholder for gaps.
     """
-    from gaugeflow.functions.selectors import byte_order
     ordered = byte_order(list(series))
     names = [f"{f}:{q}" for f, q in ordered]
     picked = select_series(cells, ordered).withColumn(
