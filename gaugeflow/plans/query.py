@@ -131,6 +131,6 @@ def sensor_query_async(spark: SparkSession, store: DataFrame, selector: str, sta
     failing query commits nothing.  Returns the two rows written.
     """
     doc = sensor_query_document(spark, store, selector, start, stop, length, aggregator)
-    rows = R.outbox_rows(doc, reply_topic)
+    rows = R.outbox_rows(doc, reply_topic).persist()   # two rows, kept for the caller
     R.append_outbox(rows, outbox_path)
     return rows
