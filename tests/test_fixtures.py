@@ -295,3 +295,16 @@ def test_family_table_path_matches_list(spark, monkeypatch):
     a = sorted(map(tuple, C.snapshot_rejects(snapshot, as_list).collect()))
     b = sorted(map(tuple, C.snapshot_rejects(snapshot, as_table).collect()))
     assert a == b and len(a) > 0
+
+
+def test_unsubscribed_topics_join_path(spark, monkeypatch):
+    import os
+    from gaugeflow import jobs
+    from gaugeflow.functions import topics as T
+    from tests.conftest import data_root
+    tables = os.path.join(data_root(), "odd")
+    compiled = sorted(map(tuple, jobs.unsubscribed_topics(spark, tables).collect()),
+                      key=repr)
+    monkeypatch.setattr(T, "MAX_PATTERNS", 1)
+    joined = sorted(map(tuple, jobs.unsubscribed_topics(spark, tables).collect()), key=repr)
+    assert compiled == joined and len(compiled) > 0
