@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import byte_pairs, decontaminate, simhash, substring_dedup, toxicity
+from gaugeflow.llm import (byte_pairs, decontaminate, embedding_dedup, html_text, ngram_model, quality, simhash,
+                           substring_dedup, toxicity, url_filter)
 from gaugeflow.sources import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,6 +34,11 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
                         "component_id")
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How well the other documents predict the words of each document."""
+    return ngram_model.backoff_scores(read_table(spark, tables, "documents"))
+
+
 def token_digests(spark: SparkSession, tables: str, rank_file: str | None = None) -> DataFrame:
     """Token counts, and digests of the tokens and of what they decode to."""
     rank_file = rank_file or default_rank_file()
@@ -47,6 +56,18 @@ def digests(decoded: DataFrame) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, with its source as the host and its language as the path."""
+    found = quality.quality_scores(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"),
+                                   host=F.col("source"), path=F.col("lang"))
+    return found.withColumn("kept", F.col("score") >= GOOD_FROM)
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of near copies among the embeddings of each label."""
+    return embedding_dedup.near_vectors(read_table(spark, tables, "embeddings"), threshold=0.93)
+
+
 def contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Words of each document that benchmark items hold too, and whether they spoil it."""
     found = decontaminate.benchmark_hits(read_table(spark, tables, "documents"),
@@ -62,6 +83,18 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's address is allowed, by the rules or else by the model they train."""
+    found = url_filter.judge_urls(read_table(spark, tables, "pages"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every page."""
+    found = html_text.main_text(read_table(spark, tables, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out quarter."""
     docs = read_table(spark, tables, "documents")
