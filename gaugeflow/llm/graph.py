@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.storage import stored
 
+PARTS = 16
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Returns ``node`` and ``component``, the smallest node that can be reached.
@@ -31,19 +33,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
+def spread_join(rows: DataFrame, small: DataFrame, keys: list[str], by: str) -> DataFrame:
+    """Inner join that deals the rows of one key over ``PARTS`` tasks, by the hash of column ``by``."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return (rows.withColumn("part", F.pmod(F.xxhash64(by), F.lit(PARTS)).cast("int"))
+            .join(small.withColumn("part", parts), [*keys, "part"]).drop("part"))
+
+
 def large_star(stars: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the node's smallest neighbour."""
     both = stars.unionByName(stars.select(F.col("low").alias("high"), F.col("high").alias("low")))
     near = both.toDF("node", "near")
     least = near.groupBy("node").agg(F.min("near").alias("least"))
-    return (near.where("near > node").join(least, "node")
+    return (spread_join(near.where("near > node"), least, ["node"], "near")
             .select(F.col("near").alias("high"), F.least("least", "node").alias("low")))
 
 
 def small_star(stars: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them."""
     least = stars.groupBy("high").agg(F.min("low").alias("least"))
-    moved = (stars.join(least, "high").where("low > least")
+    moved = (spread_join(stars, least, ["high"], "low").where("low > least")
              .select(F.col("low").alias("high"), F.col("least").alias("low")))
     return moved.unionByName(least.toDF("high", "low"))
 

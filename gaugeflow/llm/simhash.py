@@ -102,42 +102,34 @@ def segment(width: int, index: int) -> Column:
     return F.shiftrightunsigned("fingerprint", width * index).bitwiseAND(F.lit((1 << width) - 1))
 
 
-def dealt(rows: DataFrame, width: int, segments: list[int], keys: list[str]) -> DataFrame:
-    """Rows by bucket, for the buckets that some fingerprint matches exactly and others reach."""
-    parts = []
-    for index in segments:
-        value = segment(width, index)
-        parts.append(rows.select(*keys, "fingerprint", "node", F.lit(index).alias("segment"),
-                                 value.alias("own"), F.explode(probes(value, width)).alias("value")))
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    bucket = F.xxhash64(*keys, "segment", "value")
-    return every.select(bucket.alias("bucket"), "fingerprint", "node", (F.col("own") == F.col("value")).alias("own"))
+def dealt(rows: DataFrame, width: int, keys: list[str]) -> DataFrame:
+    """Rows by bucket: one for every segment value that a fingerprint has or looks up."""
+    segments = F.array(*[F.struct(F.lit(index).alias("index"), probes(segment(width, index), width).alias("values"))
+                         for index in range(64 // width)])
+    by_segment = rows.select(*keys, "fingerprint", "node", F.explode(segments).alias("segment"))
+    by_value = by_segment.select(*keys, "fingerprint", "node", F.col("segment.index").alias("segment"),
+                                 F.explode("segment.values").alias("value"))
+    return by_value.select(F.xxhash64(*keys, "segment", "value").alias("bucket"), "fingerprint", "node")
 
 
 def links(distinct: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     """Links that connect all fingerprints at most ``max_distance`` bits apart."""
-    rows = matched(dealt(distinct, 32, [0, 1], []))
-    large = rows.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket")
+    rows = dealt(distinct, 32, [])
+    large = stored(rows.groupBy("bucket").count().where(F.col("count") > bucket_rows).select("bucket"))
+    if large.isEmpty():
+        return bucket_links(rows, max_distance)
+    again = rows.join(large, "bucket", "left_semi").withColumnRenamed("bucket", "half")
     rest = rows.join(large, "bucket", "left_anti")
-    again = (rows.join(large, "bucket", "left_semi")
-             .withColumnRenamed("bucket", "half").drop("own"))
-    again = matched(dealt(again, 16, [0, 1, 2, 3], ["half"]))
+    return bucket_links(rest.unionByName(dealt(again, 16, ["half"])), max_distance)
 
+
+def bucket_links(rows: DataFrame, max_distance: int) -> DataFrame:
     def connect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in whole_buckets(frames):
             yield connecting_links(pdf, max_distance)
 
-    return (rest.unionByName(again).repartition("bucket").sortWithinPartitions("bucket")
-            .select("bucket", "fingerprint", "node").mapInPandas(connect, "a long, b long").distinct())
-
-
-def matched(rows: DataFrame) -> DataFrame:
-    """Drops the buckets with a single row or without an exact match."""
-    used = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("exact"))
-            .where("n > 1 and exact").select("bucket"))
-    return rows.join(used, "bucket", "left_semi")
+    return (rows.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInPandas(connect, "a long, b long").distinct())
 
 
 def whole_buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
