@@ -8,7 +8,7 @@ reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import byte_pairs, decontaminate, jobs, simhash, substring_dedup, toxicity
@@ -33,13 +33,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A cut may fall inside a character; its remaining bytes go too.
     """
-    found = substring_dedup.remove_repeated_passages(docs)
-    changed = found.where(F.size("spans") > 0).select("doc_id", valid_text(F.col("kept")).alias("kept"))
-    rows = docs.join(changed, "doc_id", "left")
-    text = F.coalesce("kept", "text")
-    return (rows.where("kept is null or trim(kept) <> ''")
-            .withColumns({"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars"))
-                          .otherwise(F.char_length("kept").cast("long"))})
+    marked = docs.withColumn("absent", F.col("text").isNull())
+    others = tuple(name for name in marked.columns if name not in ("doc_id", "text"))
+    found = substring_dedup.remove_repeated_passages(marked, others=others)
+    cut = F.size("spans") > 0
+    text = F.when(cut, valid_text(F.col("kept"))).when(~F.col("absent"), F.col("kept").cast("string"))
+    return (found.withColumn("text", text).where(~cut | (F.trim("text") != ""))
+            .withColumn("n_chars", F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(*docs.columns))
 
 
@@ -61,9 +61,9 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def valid_text(data):
+def valid_text(data: Column) -> Column:
     """Text from bytes, without the parts of characters that a cut left behind."""
-    return F.regexp_replace(F.decode(data, "UTF-8"), "�", "")
+    return F.regexp_replace(F.make_valid_utf8(data.cast("string")), "\ufffd", "")
 
 
 STAGES = [

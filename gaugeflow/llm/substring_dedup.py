@@ -42,16 +42,17 @@ BLOCK_BYTES = 6 << 20
 CHUNK = 1 << 14
 MESSAGE = "bucket int, block int, data binary"
 ANSWER = "block int, bucket int, data binary"
-RESULT = ("doc_id long, known boolean, n_bytes long, "
+RESULT = ("doc_id long, known boolean, others string, n_bytes long, "
           "spans array<struct<start:long,stop:long>>, kept binary")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                             length: int = 50, block_bytes: int = BLOCK_BYTES, others: tuple[str, ...] = ()) -> DataFrame:
     """Cuts out each byte covered by a ``length``-byte string that also starts in an earlier document.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``spans`` (the
-    maximal removed byte ranges, half-open) and ``kept`` (the remaining bytes).
+    maximal removed byte ranges, half-open), ``kept`` (the remaining bytes) and the
+    columns named in ``others``, unchanged.
     Texts are compared as UTF-8 bytes, and strings are judged on the input, not
     on what is left.  A null text is empty.  Rows with equal ids never remove
     each other.  A null id counts as the largest.  An empty table gives no rows.
@@ -61,6 +62,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"),
         F.col(id_col).isNotNull().alias("known"),
+        F.to_json(F.struct(*others) if others else F.struct(F.lit(0).alias("none"))).alias("others"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     blocks = block_count(rows, "text", block_bytes)
     bits = bucket_bits(blocks)
@@ -89,8 +91,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     answers = (phrases.withColumn("fine", F.lit(False))
                .unionByName(strings.withColumn("fine", F.lit(True))))
     result = by_block.cogroup(answers.groupBy("block")).applyInPandas(cut, RESULT)
-    return result.select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"),
-                         "n_bytes", "spans", "kept")
+    restored = F.from_json("others", docs.select(*others).schema)
+    return result.withColumn("others", restored if others else F.lit(None)).select(
+        F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), "n_bytes", "spans", "kept",
+        *(F.col("others")[name].alias(name) for name in others))
 
 
 class Block:
@@ -171,6 +175,7 @@ class Block:
             spans.append([{"start": a, "stop": b} for a, b in cuts])
             kept.append(b"".join(text[a:b] for a, b in between(cuts, len(text))))
         return pd.DataFrame({"doc_id": self.ids, "known": self.docs["known"].to_numpy(),
+                             "others": self.docs["others"].to_numpy(),
                              "n_bytes": np.diff(self.starts), "spans": spans, "kept": kept})
 
 
