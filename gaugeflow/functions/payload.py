@@ -58,7 +58,7 @@ def family_declared(family: Column, declared) -> Column:
     """Whether ``family`` is declared, from a family list or a boolean column."""
     if isinstance(declared, Column):
         return F.coalesce(declared, F.lit(False))
-    return family.isin(list(declared))
+    return F.coalesce(family.isin(list(declared)), F.lit(False))
 
 
 def family_of(cleaned: Column) -> Column:

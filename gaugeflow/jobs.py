@@ -82,8 +82,8 @@ def _patterns(spark, tables_dir) -> list[str]:
     return _settings_memo(spark, tables_dir, "topic_filters", enabled_patterns)
 
 
-def _families(spark, tables_dir) -> list[str]:
-    return _settings_memo(spark, tables_dir, "declared_families", I.declared_family_names)
+def _families(spark, tables_dir) -> DataFrame:
+    return _read(spark, tables_dir, "declared_families")
 
 
 def _subscribed(spark, tables_dir, cols) -> DataFrame:
@@ -372,9 +372,9 @@ def result_outbox(spark: SparkSession, tables_dir: str, selector: str = TANK_LEV
     """Append a result document and the end marker to an outbox table."""
     outbox = outbox_path or new_folder(spark, "outbox")
     doc = Q.result_json(store(spark, tables_dir), selector, start, stop, length, aggregator)
-    rows = R.outbox_rows(doc, reply_topic)
+    rows = R.outbox_rows(doc, reply_topic).persist()   # two rows, kept for the caller
     R.append_outbox(rows, outbox)
-    return spark.read.parquet(outbox)
+    return rows
 
 
 # ---------------------------------------------------------------- requests

@@ -81,12 +81,21 @@ def int_div(a: Column, b: Column) -> Column:
 
 
 def bucket_index(ts: Column, start: Column | int, length: Column | int) -> Column:
-    """Bucket numbers of a timestamp: one, or two for a point on an inner edge."""
+    """Bucket numbers of a timestamp: one, or two for a point on an inner edge.
+
+    A distance beyond the long range is divided as a decimal; a bucket number
+    beyond it is null.
+    """
+    safe = isinstance(start, int) and start >= 0
     start = F.lit(start) if isinstance(start, int) else start
     length = F.lit(length) if isinstance(length, int) else length
-    offset = ts - start
-    k = int_div(offset, length)
-    edge = ((offset % length) == 0) & (k > 0)
+    offset = ts - start if safe else F.try_subtract(ts, start)
+    k, rest = int_div(offset, length), offset % length
+    if not safe:
+        wide, unit = ts.cast("decimal(19,0)") - start.cast("decimal(19,0)"), length.cast("decimal(19,0)")
+        k = F.coalesce(k, ((wide - wide % unit) / unit).try_cast("bigint"))
+        rest = F.coalesce(rest, (wide % unit).cast("bigint"))
+    edge = (rest == 0) & (k > 0)
     return F.when(edge, F.array(k - 1, k)).otherwise(F.array(k))
 
 
@@ -135,4 +144,4 @@ def summarize(assigned: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def point_counts(assigned: DataFrame) -> DataFrame:
     """Per non-empty bucket: the latest timestamp and the number of points in it."""
     return assigned.groupBy("bucket").agg(F.max("ts").alias("x"),
-                                          F.count(F.lit(1)).alias("points"))
+                                          F.count("value").alias("points"))

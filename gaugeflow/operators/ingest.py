@@ -16,26 +16,12 @@ from gaugeflow.functions.payload import (SECONDS_PER_DAY, before_first_colon,
 from gaugeflow.functions.topics import (TooManyPatterns, enabled_patterns, matching_topics,
                                         topic_predicate)
 
-# Column families are a schema declaration; a handful in practice.
-MAX_FAMILIES = 100_000
-
-
-def declared_family_names(families: DataFrame):
-    """The declared family names as a sorted list, or the table itself if long.
-
-    Every function taking ``families`` accepts either form: a list becomes an
-    ``isin`` test, a table a left join on the family.
-    """
-    rows = (families.select("family").where(F.col("family").isNotNull())
-            .distinct().limit(MAX_FAMILIES + 1).collect())
-    if len(rows) > MAX_FAMILIES:
-        return families
-    return sorted(r["family"] for r in rows)
-
 
 def with_declared(df: DataFrame, family: str, families) -> tuple[DataFrame, object]:
     """``df`` and what tells whether its ``family`` column is declared.
 
+    ``families`` is the table of declared families, or a list of their names.
+
     For a list that is the list; for a table, ``df`` gains a boolean
     ``_declared`` column from a left join (adaptive execution splits a heavy
     family) and that column is returned.

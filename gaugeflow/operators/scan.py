@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, functions as F
 
 from gaugeflow.functions.payload import SECONDS_PER_DAY
@@ -53,15 +51,12 @@ def select_series(cells: DataFrame, selector: str | list[tuple[str, str]] | None
     return cells.where(series_predicate(series))
 
 
-def _day_partitions(df: DataFrame) -> list[int] | None:
-    """Day partition values of a store read from files, from its file listing."""
-    days = set()
-    for path in df.inputFiles():
-        match = re.search(r"/day=(-?[0-9]+)/", path)
-        if match is None:
-            return None
-        days.add(int(match.group(1)))
-    return sorted(days)
+def _days(store: DataFrame, start: int | None) -> list[int]:
+    """The days of a store from ``start`` on; a partitioned store reads no data for it."""
+    days = store.select("day").distinct()
+    if start is not None:
+        days = days.where(F.col("day") >= day_of(start))
+    return sorted(row.day for row in days.collect())
 
 
 def preview_rows(store: DataFrame, families: list[str] | None = None,
@@ -84,9 +79,7 @@ def preview_rows(store: DataFrame, families: list[str] | None = None,
         return cells.select(*CELL_COLUMNS)
     if limit <= 0:
         return cells.limit(0).select(*CELL_COLUMNS)
-    days = _day_partitions(cells) if "day" in cells.columns else None
-    if days and start is not None:
-        days = [d for d in days if d >= day_of(start)]
+    days = _days(store, start) if "day" in store.columns else None
     if days:
         take = 1
         while take < len(days):
@@ -101,12 +94,17 @@ def preview_rows(store: DataFrame, families: list[str] | None = None,
     return cells.where(F.col("ts") <= last.scalar()).select(*CELL_COLUMNS)
 
 
-def wide_rows(cells: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
+def wide_rows(cells: DataFrame, series: list[tuple[str, str]] | None) -> DataFrame:
     """One row per timestamp with a string column per series.
 
     ``line`` is ``ts,v1,v2,...`` with the present values in (family,
-    qualifier) byte order and no placeholder for gaps.
+    qualifier) byte order and no placeholder for gaps.  For all series
+    (``None``) the line is the only column beside ``ts``.
     """
+    if series is None:
+        values = F.array_sort(F.collect_list(F.struct("family", "qualifier", "raw")))
+        return cells.groupBy("ts").agg(values.alias("cells")).select(
+            "ts", F.concat_ws(",", F.col("ts").cast("string"), F.col("cells.raw")).alias("line"))
     ordered = byte_order(list(series))
     names = [f"{f}:{q}" for f, q in ordered]
     picked = select_series(cells, ordered).withColumn(

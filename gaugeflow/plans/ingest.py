@@ -25,13 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gaugeflow.operators import ingest as I
 from gaugeflow.schemas import CELL_LOG, REJECTS
-from gaugeflow.session import committed, path_exists
+from gaugeflow.session import committed, partition_folders, path_exists
 
 # Seq values per archive-ledger partition.
 LEDGER_SPAN = 1 << 20
-# Partition values a batch may list explicitly for pruning; above it the
-# anti-join reads the whole sink (still exact, just slower).
-MAX_PRUNE_VALUES = 10_000
 DEFAULT_RECORDS_PER_FILE = 100_000
 
 
@@ -47,11 +44,9 @@ class IngestSinks:
         return IngestSinks(f"{root}/cell_log", f"{root}/rejects", f"{root}/archive")
 
 
-def _few_values(df: DataFrame, column: str):
-    rows = df.select(column).distinct().limit(MAX_PRUNE_VALUES + 1).collect()
-    if len(rows) > MAX_PRUNE_VALUES:
-        return None
-    return [r[column] for r in rows]
+def _values(df: DataFrame, column: str) -> list:
+    """The partition values that a batch touches."""
+    return [row[column] for row in df.select(column).distinct().collect()]
 
 
 def _seq_window(df: DataFrame):
@@ -96,15 +91,19 @@ def cluster_by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
 
 def append_cells(spark: SparkSession, cells: DataFrame, path: str,
                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> None:
-    """Append cell-log rows of messages the log does not hold yet."""
+    """Append the cell-log rows that the log does not hold yet.
+
+    Only the day folders of the batch are opened.  Rows are told apart by their
+    place in the message too, so a message stored in part is completed.
+    """
     new = cells
     if committed(spark, path):
-        existing = read_cell_log(spark, path).where(_seq_window(cells))
-        days = _few_values(cells, "day")
-        if days is not None:
-            existing = existing.where(F.col("day").isin(days))
-        seen = existing.select("day", "family", "seq").distinct()
-        new = cells.join(seen, ["day", "family", "seq"], "left_anti")
+        folders = partition_folders(spark, path, "day", _values(cells, "day"))
+        if folders:
+            existing = (spark.read.schema(CELL_LOG).option("basePath", path).parquet(*folders)
+                        .where(_seq_window(cells)))
+            key = ["day", "family", "seq", "pos"]
+            new = cells.join(existing.select(*key).distinct(), key, "left_anti")
     (cluster_by_partition(new.select(*CELL_LOG.fieldNames()), ["day", "family"])
      .write.mode("append").option("maxRecordsPerFile", records_per_file)
      .partitionBy("day", "family").parquet(path))
@@ -133,9 +132,7 @@ def not_seen_before(spark: SparkSession, rows: DataFrame, ledger_root: str,
         return batch
     prior = (spark.read.schema("seq bigint, batch string, bucket bigint")
              .parquet(ledger_root).where(F.col("batch") != batch_id))
-    buckets = _few_values(batch, "bucket")
-    if buckets is not None:
-        prior = prior.where(F.col("bucket").isin(buckets))
+    prior = prior.where(F.col("bucket").isin(_values(batch, "bucket")))
     return batch.join(prior.select("seq", "bucket").distinct(), ["seq", "bucket"], "left_anti")
 
 
@@ -228,7 +225,7 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, filters: DataFrame,
                  families: DataFrame, sinks: IngestSinks, batch_id: str,
                  records_per_file: int = DEFAULT_RECORDS_PER_FILE) -> DataFrame:
     """Batch ingest; returns the cell log as written."""
-    ingest_messages(spark, messages, filters, I.declared_family_names(families),
+    ingest_messages(spark, messages, filters, families,
                     sinks, batch_id, records_per_file)
     return read_cell_log(spark, sinks.cell_log)
 

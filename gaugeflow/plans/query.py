@@ -15,14 +15,14 @@ from gaugeflow.functions.numbers import is_number, to_float32
 from gaugeflow.functions.selectors import parse_selectors
 from gaugeflow.operators import buckets as B
 from gaugeflow.operators import results as R
-from gaugeflow.operators.scan import range_scan, select_series
+from gaugeflow.operators.scan import range_scan, series_predicate
 from gaugeflow.session import scratch_root
 
 
 def selected_cells(store: DataFrame, selector: str | None, start: int | None,
                    stop: int | None):
     series = parse_selectors(selector)
-    return select_series(range_scan(store, start, stop), series), series
+    return range_scan(store, start, stop).where(series_predicate(series)), series
 
 
 def first_present(store: DataFrame, selector: str, start: int, stop: int) -> DataFrame:

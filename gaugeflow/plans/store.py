@@ -10,15 +10,13 @@ order-independent and idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import cells as C
 from gaugeflow.schemas import STORE
-from gaugeflow.session import committed, path_exists
+from gaugeflow.session import committed, new_folder, partition_folders, path_exists
 
 STORE_COLUMNS = STORE.fieldNames()
-# (day, family) pairs a merged batch may name in its partition predicate.
-MAX_TOUCHED = 10_000
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -53,31 +51,32 @@ def build_store(spark: SparkSession, snapshot: DataFrame, families,
     return read_store(spark, path)
 
 
-def merge_into_store(spark: SparkSession, store_path: str, cell_log_batch: DataFrame) -> None:
+def merge_into_store(spark: SparkSession, store_path: str, cell_log_batch: DataFrame,
+                     staging: str | None = None) -> None:
     """Merge a batch of cell-log rows into the store in place.
 
-    Only the (day, family) partitions the batch touches are read, merged with
-    the batch by write order and rewritten with dynamic partition overwrite:
-    Spark writes the new partitions to a staging folder and swaps them in at
-    commit, after every task has read the old files, so the untouched
-    partitions stay as they are.  Merging the same batch twice gives the same
-    table.
+    Only the (day, family) folders the batch touches are opened.  They are
+    merged with the batch by write order into the ``staging`` folder first and
+    then replace the old ones by dynamic partition overwrite, so untouched
+    partitions stay as they are.  After a crash during the replacement, a call
+    with the same staging folder finds the merged rows there and only repeats
+    the replacement.  Merging the same batch twice gives the same table.
     """
-    batch = cell_log_batch.persist()
-    try:
-        touched = [(r["day"], r["family"]) for r in
-                   batch.select("day", "family").distinct().limit(MAX_TOUCHED + 1).collect()]
-        if not touched:
-            return
-        writes = C.message_writes(batch)
-        if committed(spark, store_path):
-            current = read_store(spark, store_path)
-            if len(touched) <= MAX_TOUCHED:
-                current = current.where(F.col("day").isin(sorted({d for d, _ in touched})))
-                pairs = spark.createDataFrame(touched, "day bigint, family string")
-                current = current.join(F.broadcast(pairs), ["day", "family"], "left_semi")
-            writes = C.store_writes(current).unionByName(writes)
-        merged = C.resolve_writes(writes)
-        write_store(merged, store_path, mode="overwrite", dynamic=True)
-    finally:
-        batch.unpersist()
+    staging = staging or new_folder(spark, "merge")
+    if not committed(spark, staging):
+        batch = cell_log_batch.persist()
+        try:
+            days = [row.day for row in batch.select("day").distinct().collect()]
+            writes = C.message_writes(batch)
+            folders = partition_folders(spark, store_path, "day", days)
+            if folders:
+                current = spark.read.schema(STORE).option("basePath", store_path).parquet(*folders)
+                touched = batch.select("day", "family").distinct()
+                current = current.join(touched, ["day", "family"], "left_semi")
+                writes = C.store_writes(current).unionByName(writes)
+            # what an interrupted attempt left is resolved away: all its rows are repeated
+            C.resolve_writes(writes).select(*STORE_COLUMNS).write.mode("append").parquet(staging)
+        finally:
+            batch.unpersist()
+    merged = spark.read.schema(STORE).parquet(staging).distinct()
+    write_store(merged, store_path, mode="overwrite", dynamic=True)

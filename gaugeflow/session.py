@@ -86,8 +86,15 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(jpath)]
 
 
+def partition_folders(spark: SparkSession, root: str, column: str, values: list) -> list[str]:
+    """The existing ``column=value`` folders of a partitioned table."""
+    root = root.rstrip("/")
+    return [folder for value in sorted(values)
+            if path_exists(spark, folder := f"{root}/{column}={value}")]
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Names, sizes and modification times of the files under ``paths``."""
+    """Size, number of files and modification time of each path."""
     import hashlib
     digest = hashlib.sha1()
     for path in paths:
@@ -95,14 +102,9 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         digest.update(path.encode())
         if not fs.exists(jpath):
             continue
-        files = fs.listFiles(jpath, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append((str(st.getPath()), int(st.getLen()),
-                            int(st.getModificationTime())))
-        for entry in sorted(entries):
-            digest.update(repr(entry).encode())
+        summary = fs.getContentSummary(jpath)
+        state = (summary.getLength(), summary.getFileCount(), fs.getFileStatus(jpath).getModificationTime())
+        digest.update(repr(state).encode())
     return digest.hexdigest()[:16]
 
 

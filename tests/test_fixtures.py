@@ -272,29 +272,42 @@ def test_number_spellings(spark):
         assert got[text] == (False, None), text
 
 
-def test_family_table_path_matches_list(spark, monkeypatch):
-    import os
-    from gaugeflow import jobs
+def test_null_family_is_undeclared_in_list_and_table_form(spark):
     from gaugeflow.operators import cells as C
-    from tests.conftest import data_root
-    tables = os.path.join(data_root(), "odd")
-    families_table = jobs._read(spark, tables, "declared_families")
-    as_list = I.declared_family_names(families_table)
-    monkeypatch.setattr(I, "MAX_FAMILIES", 0)
-    as_table = I.declared_family_names(families_table)
-    assert isinstance(as_list, list) and not isinstance(as_table, list)
-    messages = I.unique_messages(jobs._read(spark, tables, "sensor_messages")
-                                 .select("seq", "payload"))
-    for families_arg in (as_list, as_table):
-        c = I.classified(messages, families_arg)
-        got = sorted((r.seq, r.reason) for r in I.reject_messages(c).collect())
-        if families_arg is as_list:
-            want = got
-        assert got == want
-    snapshot = jobs._read(spark, tables, "cell_snapshot")
-    a = sorted(map(tuple, C.snapshot_rejects(snapshot, as_list).collect()))
-    b = sorted(map(tuple, C.snapshot_rejects(snapshot, as_table).collect()))
-    assert a == b and len(a) > 0
+    from gaugeflow.schemas import SNAPSHOT
+    snapshot = spark.createDataFrame(
+        [("1447352139", "data", "a-b", "1", 1), ("1447352140", None, "a-b", "2", 1),
+         ("1447352141", "other", "a-b", "3", 1)], SNAPSHOT.simpleString().replace("struct<", "").rstrip(">"))
+    table = spark.createDataFrame([(name,) for name in FX.FAMILIES], "family string")
+    for families in (FX.FAMILIES, table):
+        assert [r.family for r in C.snapshot_writes(snapshot, families).collect()] == ["data"]
+        assert {r.family for r in C.snapshot_rejects(snapshot, families).collect()} == {None, "other"}
+
+
+def test_empty_selector_means_all_series(spark):
+    store = FX.store(spark)
+    every = Q.sensor_query(store, " :x", FX.S, FX.E, FX.L, "Max").collect()
+    named = Q.sensor_query(store, "data:sensor1-flow,data:sensor1-level,tele:sensor1-tele2",
+                           FX.S, FX.E, FX.L, "Max").collect()
+    assert every == named and len(every) > 0
+    lines = {r.ts: r.line for r in SC.wide_rows(store, None).collect()}
+    assert lines[1447352139] == "1447352139,2,10.5"
+    assert lines[1447352151] == "1447352151,20.25,-70"
+
+
+def test_counts_fail_on_text_like_the_query(spark):
+    from pyspark.errors import PySparkException
+    rows = [(1, "site/sensor/t", "1447352140,data:s,m:on")]
+    for query in (Q.bucket_counts, Q.bucket_summary):
+        with pytest.raises(PySparkException):
+            query(FX.store(spark, rows), "data:s-m", FX.S, FX.E, FX.L).collect()
+    counts = Q.bucket_counts(FX.store(spark), "data:sensor1-level", FX.S, FX.E, FX.L).collect()
+    assert {r.bucket: r.points for r in counts} == {0: 3, 1: 2, 4: 1, 5: 1, 27: 1}
+
+
+def test_day_half_is_upper_case(spark):
+    texts = spark.createDataFrame([("12/11/2015 06:15:39 PM",), ("12/11/2015 06:15:39 pm",)], "t string")
+    assert [r[0] for r in texts.select(local_time_to_epoch(F.col("t"))).collect()] == [1447352139, None]
 
 
 def test_unsubscribed_topics_join_path(spark, monkeypatch):

@@ -127,10 +127,21 @@ def test_request_bins_cover_long_ranges(spark):
     assert len(bins) == 4
 
 
-def test_shuffle_join_path_matches_broadcast(spark, monkeypatch):
-    tables = os.path.join(data_root(), "sf0.001")
-    broadcast = sorted(map(tuple, jobs.request_batch(spark, tables).collect()))
-    monkeypatch.setattr(RQ, "BROADCAST_ROWS", 0)
-    shuffled = sorted(map(tuple, jobs.request_batch(spark, tables).collect()))
-    assert len(broadcast) == len(shuffled) > 0
-    assert all(a[:3] == b[:3] and close(a[3], b[3]) for a, b in zip(broadcast, shuffled))
+def test_extreme_bounds_leave_other_requests_alone(spark):
+    from tests import fixtures as FX
+    low, high = str(-2**63), str(2**63 - 1)
+    rows = [(1, str(FX.S), str(FX.E), "12", "Max"), (2, low, str(FX.E), "12", "Max"),
+            (3, str(FX.S), low, "12", "Max"), (4, str(FX.S), high, "12", "Max"),
+            (5, high, high, "12", "Max"), (6, low, high, "1", "Max"), (7, str(FX.S), str(FX.E), "12", None)]
+    requests = spark.createDataFrame(
+        [(i, "data:sensor1-level", a, b, n, agg, "Sync", None) for i, a, b, n, agg in rows],
+        "request_id bigint, series string, start_arg string, stop_arg string, length_arg string, "
+        "aggregator string, connection string, reply_topic string")
+    store = FX.store(spark)
+    alone = sorted(map(tuple, RQ.request_batch(spark, store, requests.where("request_id = 1")).collect()))
+    together = sorted(map(tuple, RQ.request_batch(spark, store, requests).collect()))
+    assert [r for r in together if r[0] == 1] == alone and len(alone) == 5
+    # the bucket numbers of request 6 do not fit a long, which fails it alone
+    assert {r[0] for r in together} == {1, 2, 4}
+    reasons = {r.request_id: r.reason for r in RQ.validate_requests(requests).collect()}
+    assert reasons[7] == RQ.UNKNOWN_AGGREGATOR and reasons[2] is None
