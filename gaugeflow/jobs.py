@@ -189,11 +189,17 @@ def raw_archive(spark: SparkSession, tables_dir: str,
     return PI.read_archive(spark, root)
 
 
+def ordered_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive batch ingest wrote, each line with its place in order of arrival."""
+    _ingested(spark, tables_dir)
+    return PI.ordered_archive(spark, ingest_sinks(spark, tables_dir).archive)
+
+
 def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild message cells from the archive batch ingest wrote, alone."""
     _ingested(spark, tables_dir)
-    archive = PI.read_archive(spark, ingest_sinks(spark, tables_dir).archive)
-    return PI.archive_replay(spark, archive, _families(spark, tables_dir))
+    archive = PI.ordered_archive(spark, ingest_sinks(spark, tables_dir).archive)
+    return PI.archive_replay(archive, _families(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,6 +263,11 @@ def series_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.series_catalog(store(spark, tables_dir))
 
 
+def series_gaps(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
+                stop: int = MONTH_STOP, threshold_seconds: int = HOUR) -> DataFrame:
+    return A.series_gaps(store(spark, tables_dir), start, stop, threshold_seconds)
+
+
 def non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.non_numeric_cells(store(spark, tables_dir))
 

@@ -8,8 +8,8 @@ micro-batch, adds nothing:
   already hold; all rows of one message are written by one task, and Spark
   commits a task's files together, so a failed earlier attempt leaves whole
   messages or none;
-* the archive writes each batch under its own folder, once, and keeps a ledger
-  of archived ``seq`` values (partitioned by a ``seq`` range) to skip repeated
+* the archive writes each batch under its own folder, once, with its lines in
+  order of ``seq``, and keeps a ledger of archived ``seq`` values (partitioned by a ``seq`` range) to skip repeated
   deliveries that arrive in later batches.
 
 Only the partitions a batch touches are read for these checks, and a batch
@@ -21,11 +21,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from gaugeflow.functions.payload import SECONDS_PER_DAY
+from gaugeflow.operators import cells as C
 from gaugeflow.operators import ingest as I
 from gaugeflow.schemas import CELL_LOG, REJECTS
-from gaugeflow.session import committed, partition_folders, path_exists
+from gaugeflow.session import committed, partition_folders, path_exists, write_whole
 
 # Seq values per archive-ledger partition.
 LEDGER_SPAN = 1 << 20
@@ -78,6 +80,31 @@ def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(lines)
 
 
+def ordered_archive(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Archived lines with ``position``, their number in order of arrival from 1.
+
+    Batches follow each other by id, so ids must sort as the batches arrived.
+    Within a batch, file names give the order.  Lines are numbered within their
+    file, whose size is capped, and only one row per file goes through a single
+    task to find how many lines come before it.
+    """
+    archive = read_archive(spark, archive_root)
+    if not path_exists(spark, f"{archive_root.rstrip('/')}/lines"):
+        return archive.select(F.lit(0).cast("bigint").alias("position"), "value")
+    lines = archive.select("value", F.col("_metadata.file_path").alias("file"),
+                           F.col("_metadata.file_block_start").alias("block"),
+                           F.monotonically_increasing_id().alias("row"))
+    task, part = (F.regexp_extract("file", pattern, 1).cast("bigint")
+                  for pattern in (r"/part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$"))
+    earlier = (Window.orderBy(F.regexp_extract("file", "/batch=([^/]*)/", 1), task, part)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    files = (lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"))
+             .select("file", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before")))
+    in_file = F.row_number().over(Window.partitionBy("file").orderBy("block", "row"))
+    return (lines.select("file", "value", in_file.alias("line")).join(files, "file")
+            .select((F.col("before") + F.col("line")).alias("position"), "value"))
+
+
 def cluster_by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Group rows by their output partition before a partitioned write.
 
@@ -97,7 +124,7 @@ def append_cells(spark: SparkSession, cells: DataFrame, path: str,
     place in the message too, so a message stored in part is completed.
     """
     new = cells
-    if committed(spark, path):
+    if path_exists(spark, path):
         folders = partition_folders(spark, path, "day", _values(cells, "day"))
         if folders:
             existing = (spark.read.schema(CELL_LOG).option("basePath", path).parquet(*folders)
@@ -112,7 +139,7 @@ def append_cells(spark: SparkSession, cells: DataFrame, path: str,
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append reject rows of messages the table does not hold yet."""
     new = rejects
-    if committed(spark, path):
+    if path_exists(spark, path):
         seen = read_rejects(spark, path).where(_seq_window(rejects)).select("seq").distinct()
         new = rejects.join(seen, "seq", "left_anti")
     new.select(*REJECTS.fieldNames()).write.mode("append").parquet(path)
@@ -138,9 +165,8 @@ def not_seen_before(spark: SparkSession, rows: DataFrame, ledger_root: str,
 
 def record_seen(spark: SparkSession, rows: DataFrame, ledger_root: str, batch_id: str) -> None:
     """Record the ``seq`` values of a batch (with ``bucket``) in the ledger, once."""
-    folder = f"{ledger_root.rstrip('/')}/batch={batch_id}"
-    if not committed(spark, folder):
-        rows.select("seq", "bucket").write.mode("append").partitionBy("bucket").parquet(folder)
+    write_whole(spark, f"{ledger_root.rstrip('/')}/batch={batch_id}",
+                rows.select("seq", "bucket").write.partitionBy("bucket").parquet)
 
 
 def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
@@ -148,21 +174,21 @@ def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
     """Archive payloads of one batch of unique subscribed messages, verbatim.
 
     ``messages`` has ``seq`` and ``payload``.  A batch is written once under
-    ``lines/batch=<id>``; its ``seq`` values go to ``ledger/batch=<id>``.
+    ``lines/batch=<id>``, in ascending ``seq`` over its files and within them;
+    its ``seq`` values go to ``ledger/batch=<id>``.
     """
     root = archive_root.rstrip("/")
     lines_dir = f"{root}/lines/batch={batch_id}"
     ledger_root = f"{root}/ledger"
     ledger_dir = f"{ledger_root}/batch={batch_id}"
-    if committed(spark, lines_dir) and committed(spark, ledger_dir):
+    if path_exists(spark, lines_dir) and path_exists(spark, ledger_dir):
         return
     batch = not_seen_before(spark, messages.select("seq", "payload"), ledger_root, batch_id)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         record_seen(spark, batch, ledger_root, batch_id)
-        if not committed(spark, lines_dir):
-            (I.archive_lines(batch).write.mode("append")
-             .option("maxRecordsPerFile", records_per_file).text(lines_dir))
+        write_whole(spark, lines_dir, I.archive_lines(batch.orderBy("seq")).write
+                    .option("maxRecordsPerFile", records_per_file).text)
     finally:
         batch.unpersist()
 
@@ -230,21 +256,13 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, filters: DataFrame,
     return read_cell_log(spark, sinks.cell_log)
 
 
-def archive_replay(spark: SparkSession, archive: DataFrame, families) -> DataFrame:
-    """Rebuild the message cells from archived payload lines alone.
+def archive_replay(archive: DataFrame, families) -> DataFrame:
+    """Rebuild the message cells from ``ordered_archive`` lines alone.
 
-    The archive keeps payload text only, not delivery numbers, so the order
-    between lines is unknown.  Each distinct line is parsed with the ingest
-    rules and, within a line, the last pair of a metric wins.  When several
-    lines write one cell with different values the greatest value in byte
-    order is kept, so the rebuild is deterministic; it equals the lost table
-    wherever no cell was corrected by a later message.
+    Lines are parsed with the ingest rules and the last write of a cell wins.
+    The result equals the lost table, except where a payload held a line break:
+    its parts are read as messages of their own.
     """
-    lines = archive.select(F.lit(0).cast("bigint").alias("seq"),
-                           F.col("value").alias("payload")).distinct()
-    parsed = I.parse_messages(I.classified(lines, families), keep=["payload"])
-    per_line = (parsed.groupBy("ts", "family", "qualifier", "day", "payload")
-                .agg(F.max_by("raw", "pos").alias("raw")))
-    return (per_line.groupBy("ts", "family", "qualifier", "day")
-            .agg(F.max("raw").alias("raw"))
-            .select("ts", "family", "qualifier", "raw", "day"))
+    lines = archive.select(F.col("position").alias("seq"), F.col("value").alias("payload"))
+    return (C.cell_upsert(I.parse_messages(I.classified(lines, families)))
+            .withColumn("day", F.expr(f"ts div {SECONDS_PER_DAY}")))

@@ -10,11 +10,13 @@ order-independent and idempotent.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators import cells as C
 from gaugeflow.schemas import STORE
-from gaugeflow.session import committed, new_folder, partition_folders, path_exists
+from gaugeflow.session import committed, new_folder, partition_folders, write_whole
 
 STORE_COLUMNS = STORE.fieldNames()
 
@@ -43,11 +45,9 @@ def build_store(spark: SparkSession, snapshot: DataFrame, families,
                 cell_log: DataFrame, path: str) -> DataFrame:
     """Merge snapshot and message cells into a new store at ``path``.
 
-    A finished store at ``path`` is left unchanged, so a rerun does nothing.
+    A store at ``path`` is left unchanged, so a rerun does nothing.
     """
-    if not committed(spark, path):
-        write_store(C.store_merge(snapshot, families, cell_log), path,
-                    mode="append" if path_exists(spark, path) else "errorifexists")
+    write_whole(spark, path, partial(write_store, C.store_merge(snapshot, families, cell_log)))
     return read_store(spark, path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +80,23 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def write_whole(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Has ``write`` fill a new folder, which then becomes ``folder`` in one step.
+
+    So ``folder`` holds a finished write whenever it exists, and a folder that
+    exists is left as it is.  What an interrupted attempt wrote stays under
+    ``_attempts`` beside it, which Spark's readers skip.
+    """
+    if path_exists(spark, folder):
+        return
+    parent = folder.rstrip("/").rpartition("/")[0]
+    attempt = f"{parent}/_attempts/{uuid.uuid4().hex}"
+    write(attempt)
+    fs, source = hadoop_fs(spark, attempt)
+    if not fs.rename(source, hadoop_fs(spark, folder)[1]):
+        raise OSError(f"cannot move {attempt} to {folder}")
+
+
 def list_children(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = hadoop_fs(spark, folder)
     if not fs.exists(jpath):

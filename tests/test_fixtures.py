@@ -229,20 +229,19 @@ def test_topic_patterns_by_join_match_compiled(spark, monkeypatch):
         {i for i, t in enumerate(topics) if t is not None}
 
 
-def test_archive_replay_without_corrections(spark, scratch):
+def test_archive_replay_keeps_the_last_write(spark, scratch):
     from gaugeflow.operators import cells as C
     from gaugeflow.plans import ingest as PI
-    rows = [r for r in FX.MESSAGES_F1 if r[0] != 11]       # drop the late correction
-    prepared = PI.prepare_messages(FX.messages(spark, rows), FX.PATTERNS, FX.FAMILIES)
+    prepared = PI.prepare_messages(FX.messages(spark, FX.MESSAGES_F1), FX.PATTERNS, FX.FAMILIES)
     PI.write_archive(spark, prepared, scratch + "/archive", "b1", records_per_file=3)
-    lines = PI.read_archive(spark, scratch + "/archive")
-    assert lines.count() == 10
+    lines = PI.ordered_archive(spark, scratch + "/archive")
+    assert sorted(r.position for r in lines.collect()) == list(range(1, 12))
     import glob
     files = glob.glob(scratch + "/archive/lines/**/part-*", recursive=True)
     counts = [sum(1 for _ in open(f, encoding="utf-8")) for f in files]
-    assert sum(counts) == 10 and max(counts) <= 3
-    replay = PI.archive_replay(spark, lines, FX.FAMILIES).select("ts", "family", "qualifier", "raw")
-    expected = C.cell_upsert(FX.cell_log(spark, rows))
+    assert sum(counts) == 11 and max(counts) <= 3
+    replay = PI.archive_replay(lines, FX.FAMILIES).select("ts", "family", "qualifier", "raw")
+    expected = C.cell_upsert(FX.cell_log(spark))
     assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, expected.collect()))
 
 

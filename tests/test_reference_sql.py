@@ -19,7 +19,7 @@ JOBS.update({
 })
 ODD = ["parse_messages", "reject_messages", "store_merge", "typed_points", "bucket_summary",
        "all_series_downsample", "unsubscribed_topics", "snapshot_rejects", "merge_conflicts",
-       "late_messages", "preview_rows", "non_numeric_cells", "raw_archive"]
+       "late_messages", "preview_rows", "non_numeric_cells", "raw_archive", "series_gaps"]
 
 
 def test_every_reference_has_a_job():
@@ -42,3 +42,11 @@ def test_odd_tables(spark, name):
     ref = duck(tables).execute(reference_sql(name)).fetchall()
     ok, msg = same_rows(got, ref, rel=1e-9)
     assert ok, msg
+
+
+def test_archive_replay_equals_the_lost_cells(spark):
+    """A value that ended in a line break comes back without it."""
+    tables = os.path.join(data_root(), "sf0.001")
+    lost = {tuple(row)[:3]: row.raw.partition("\n")[0] for row in jobs.cell_upsert(spark, tables).collect()}
+    rebuilt = {tuple(row)[:3]: row.raw for row in jobs.archive_replay(spark, tables).collect()}
+    assert rebuilt == lost

@@ -1,9 +1,14 @@
 """The store after repeated and interrupted merges."""
 
+import os
 import shutil
 
+import pytest
+
+from gaugeflow.operators.audit import series_gaps
 from gaugeflow.plans import ingest as PI
 from gaugeflow.plans import store as PS
+from gaugeflow.session import write_whole
 from gaugeflow.streaming.ingest import checkpoint_id
 from tests import fixtures as FX
 
@@ -38,3 +43,52 @@ def test_message_stored_in_part_is_completed(spark, scratch):
 def test_new_checkpoint_gets_a_later_name(spark, scratch):
     first = checkpoint_id(spark, scratch + "/a")
     assert checkpoint_id(spark, scratch + "/a") == first < checkpoint_id(spark, scratch + "/b")
+
+
+def test_replayed_archive_batch_writes_no_line_again(spark, scratch):
+    messages = PI.prepare_messages(FX.messages(spark, FX.MESSAGES_F1), FX.PATTERNS, FX.FAMILIES)
+    PI.write_archive(spark, messages, scratch, "b1")
+    for lost in ("lines", "ledger"):
+        os.remove(f"{scratch}/{lost}/batch=b1/_SUCCESS")
+    PI.write_archive(spark, messages, scratch, "b1")
+    assert PI.read_archive(spark, scratch).count() == 11
+
+
+def test_interrupted_write_leaves_no_folder(spark, scratch):
+    rows = spark.range(3)
+
+    def interrupted(folder):
+        rows.write.parquet(folder)
+        raise InterruptedError
+
+    target = scratch + "/table"
+    with pytest.raises(InterruptedError):
+        write_whole(spark, target, interrupted)
+    assert not os.path.exists(target)
+    for _ in range(2):
+        write_whole(spark, target, rows.write.parquet)
+    assert spark.read.parquet(target).count() == 3
+
+
+def test_lost_marker_repeats_no_cell_or_reject(spark, scratch):
+    messages = PI.prepare_messages(FX.messages(spark, FX.MESSAGES_F1), FX.PATTERNS, FX.FAMILIES)
+    cells, rejects = PI.I.parse_messages(messages), PI.I.reject_messages(messages)
+    counts = []
+    for _ in range(2):
+        PI.append_cells(spark, cells, scratch + "/cells")
+        PI.append_rejects(spark, rejects, scratch + "/rejects")
+        counts.append((PI.read_cell_log(spark, scratch + "/cells").count(),
+                       PI.read_rejects(spark, scratch + "/rejects").count()))
+        for table in ("cells", "rejects"):
+            os.remove(f"{scratch}/{table}/_SUCCESS")
+    assert counts[0] == counts[1]
+
+
+def test_gaps_include_silence_at_both_ends(spark):
+    # Made-up readings: one series reports three times, the other only before the range.
+    day = 86400
+    rows = [("data", "a", 0, 100), ("data", "a", 0, 110), ("data", "a", 1, day + 5), ("data", "b", 0, 7)]
+    store = spark.createDataFrame(rows, "family string, qualifier string, day long, ts long")
+    found = {tuple(row)[1:] for row in series_gaps(store, 90, day + 20, 10).collect()}
+    assert found == {("a", 110, day + 5, day - 105), ("a", day + 5, day + 20, 15), ("b", 90, day + 20, day - 70)}
+    assert series_gaps(store, 90, 90, 0).isEmpty()
