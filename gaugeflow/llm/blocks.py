@@ -37,20 +37,47 @@ def id_ranges(rows: DataFrame, id_col: str, blocks: int) -> Column:
     return block_of(F.col(id_col))
 
 
-def packed(block: int, keys: np.ndarray, bits: int) -> pd.DataFrame:
-    """One row for each bucket, with the sorted 64-bit keys whose first ``bits`` bits name it."""
-    edges = np.searchsorted(keys, np.arange(2**bits, dtype=np.uint64) << np.uint64(64 - bits))
-    edges = np.append(edges, len(keys))
+def packed(block: int, keys: np.ndarray, bits: int, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each bucket, with the sorted 64-bit keys whose first ``bits`` bits name it.
+
+    ``columns`` hold a number for each key and are packed alike.  The keys travel
+    as the steps from one to the next, which need fewer bytes than the keys.
+    """
+    lowest = np.arange(2**bits, dtype=np.uint64) << np.uint64(64 - bits)
+    edges = np.append(np.searchsorted(keys, lowest), len(keys))
     used = np.flatnonzero(np.diff(edges))
+    ranges = [(edges[k], edges[k + 1]) for k in used]
+    steps = np.diff(keys, prepend=np.uint64(0))
+    first = edges[used]
+    steps[first] = keys[first] - lowest[used]
     return pd.DataFrame({"bucket": used.astype(np.int32), "block": np.int32(block),
-                         "data": [keys[edges[k]:edges[k + 1]].astype("<u8").tobytes() for k in used]})
+                         "data": [number_bytes(steps[a:b]) for a, b in ranges]}
+                        | {name: [number_bytes(values[a:b]) for a, b in ranges] for name, values in columns.items()})
 
 
 def unpacked(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """The messages in order of block, their keys end to end, and the keys in each message."""
+    """The messages in order of block, their keys end to end, and the keys in each message.
+
+    The bits that name the bucket are zero in these keys.
+    """
     pdf = pdf.sort_values("block")
-    sizes = np.array([len(data) // 8 for data in pdf["data"]], np.int64)
-    return pdf, np.frombuffer(b"".join(pdf["data"]), "<u8"), sizes
+    keys = [np.cumsum(numbers(data), dtype=np.uint64) for data in pdf["data"]]
+    return pdf, np.concatenate(keys), np.array([len(part) for part in keys], np.int64)
+
+
+def number_bytes(values: np.ndarray) -> bytes:
+    """Unsigned numbers in as few bytes each as the largest needs, all lowest bytes first."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + planes.T.tobytes()
+
+
+def numbers(data: bytes) -> np.ndarray:
+    """The numbers that ``number_bytes`` packed."""
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :data[0]] = planes.T
+    return out.view("<u8")[:, 0]
 
 
 def by_bucket(answers: pd.DataFrame) -> list[bytes]:

@@ -14,12 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.blocks import block_count, bucket_bits, by_bucket, packed, unpacked
+from gaugeflow.llm.blocks import block_count, bucket_bits, by_bucket, number_bytes, numbers, packed, unpacked
 from gaugeflow.llm.hashing import BYTE_VALUES, GOLDEN, INVERSE, mixed, powers
 from gaugeflow.llm.text import SPACE, WORD_BYTES
 
 BACKOFF = 0.4
-ORDER = 2
+ORDER = 3
 BLOCK_BYTES = 6 << 20
 SLICE_BYTES = 1 << 18
 MESSAGE = "bucket int, block int, data binary, counts binary"
@@ -45,14 +45,11 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
 
     def send(pdf: pd.DataFrame) -> pd.DataFrame:
         keys, counts = block_counts(pdf, order)
-        messages = packed(int(pdf["block"].iloc[0]), keys, bits)
-        sizes = messages["data"].map(len) // 8
-        parts = np.split(counts.astype("<u4"), np.cumsum(sizes)[:-1])
-        return messages.assign(counts=[part.tobytes() for part in parts])
+        return packed(int(pdf["block"].iloc[0]), keys, bits, counts=counts)
 
     def score(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         keys, _ = block_counts(pdf, order)
-        totals = np.frombuffer(b"".join(by_bucket(answers)), "<i8")
+        totals = np.concatenate([numbers(data) for data in by_bucket(answers)]).astype(np.int64)
         scores = [document_score(grams, keys, totals) for grams in documents(pdf, order)]
         sizes, means = zip(*scores, strict=True) if scores else ((), ())
         return pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy(), "n_words": np.array(sizes, np.int64),
@@ -110,12 +107,12 @@ def block_counts(pdf: pd.DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]
 def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
     """The count of every n-gram over all blocks."""
     pdf, keys, sizes = unpacked(pdf)
-    counts = np.frombuffer(b"".join(pdf["counts"]), "<u4")
+    counts = np.concatenate([numbers(data) for data in pdf["counts"]])
     _, place = np.unique(keys, return_inverse=True)
-    totals = np.bincount(place, counts).astype("<i8")[place]
+    totals = np.bincount(place, counts).astype(np.int64)[place]
     parts = np.split(totals, np.cumsum(sizes)[:-1])
     return pd.DataFrame({"block": pdf["block"].to_numpy(), "bucket": pdf["bucket"].to_numpy(),
-                         "data": [part.tobytes() for part in parts]})
+                         "data": [number_bytes(part) for part in parts]})
 
 
 def document_score(grams: list[np.ndarray], keys: np.ndarray, totals: np.ndarray) -> tuple[int, float]:
@@ -125,8 +122,8 @@ def document_score(grams: list[np.ndarray], keys: np.ndarray, totals: np.ndarray
         return 0, 0.0
     others = []
     for level in grams:
-        _, place, own = np.unique(level, return_inverse=True, return_counts=True)
-        others.append(totals[np.searchsorted(keys[1:], level) + 1] - own[place])
+        distinct, place, own = np.unique(level, return_inverse=True, return_counts=True)
+        others.append((totals[np.searchsorted(keys[1:], distinct) + 1] - own)[place])
     rest = max(int(totals[0]) - n, 1)
     scores = np.maximum(others[0], 1) / rest
     for k in range(1, len(grams)):
