@@ -48,10 +48,14 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
         return packed(int(pdf["block"].iloc[0]), keys, bits, counts=counts)
 
     def score(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        keys, _ = block_counts(pdf, order)
+        grams = list(documents(pdf, order))
+        levels = [level for own in grams for level in own]
+        _, place = np.unique(np.concatenate(levels), return_inverse=True)
+        # the answers follow the sorted keys, after the total of all words
         totals = np.concatenate([numbers(data) for data in by_bucket(answers)]).astype(np.int64)
-        scores = [document_score(grams, keys, totals) for grams in documents(pdf, order)]
-        sizes, means = zip(*scores, strict=True) if scores else ((), ())
+        corpus = iter(np.split(totals[1:][place], np.cumsum([len(level) for level in levels])[:-1]))
+        scores = [document_score(own, [next(corpus) for _ in own], int(totals[0])) for own in grams]
+        sizes, means = zip(*scores, strict=True)
         return pd.DataFrame({"doc_id": pdf["doc_id"].to_numpy(), "n_words": np.array(sizes, np.int64),
                              "score": np.array(means, float)})
 
@@ -115,16 +119,19 @@ def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
                          "data": [number_bytes(part) for part in parts]})
 
 
-def document_score(grams: list[np.ndarray], keys: np.ndarray, totals: np.ndarray) -> tuple[int, float]:
-    """Number of words and their mean log10 score, by the counts of the other documents."""
+def document_score(grams: list[np.ndarray], corpus: list[np.ndarray], n_words: int) -> tuple[int, float]:
+    """Number of words and their mean log10 score, by the counts of the other documents.
+
+    ``corpus`` holds the count of each n-gram in all documents, and ``n_words`` their words.
+    """
     n = len(grams[0])
     if not n:
         return 0, 0.0
     others = []
-    for level in grams:
-        distinct, place, own = np.unique(level, return_inverse=True, return_counts=True)
-        others.append((totals[np.searchsorted(keys[1:], distinct) + 1] - own)[place])
-    rest = max(int(totals[0]) - n, 1)
+    for level, counts in zip(grams, corpus, strict=True):
+        _, place, own = np.unique(level, return_inverse=True, return_counts=True)
+        others.append(counts - own[place])
+    rest = max(n_words - n, 1)
     scores = np.maximum(others[0], 1) / rest
     for k in range(1, len(grams)):
         # words from the k-th on have a context of k words
