@@ -9,14 +9,17 @@ same order, so neither n-grams nor document ids travel with them.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from gaugeflow.llm.blocks import block_count, bucket_bits, by_bucket, number_bytes, numbers, packed, unpacked
 from gaugeflow.llm.hashing import BYTE_VALUES, GOLDEN, INVERSE, mixed, powers
-from gaugeflow.llm.text import SPACE, WORD_BYTES
+from gaugeflow.llm.text import SPACE, words_of
 
 BACKOFF = 0.4
 ORDER = 3
@@ -25,6 +28,8 @@ SLICE_BYTES = 1 << 18
 MESSAGE = "bucket int, block int, data binary, counts binary"
 ANSWER = "block int, bucket int, data binary"
 TOTAL = np.uint64(0)
+#: Hashes of n-grams keep 56 bits: a byte less to send, and among a billion n-grams one in 70 million is mistaken.
+KEY_BITS = np.uint64(2**64 - 2**8)
 
 
 def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text",
@@ -37,8 +42,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     without words have a null score.  An empty table gives no rows.
     """
     rows = docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    blocks = block_count(rows, "text", block_bytes)
+                       compressed_words(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text"))
+    blocks = block_count(docs, text_col, block_bytes)
     bits = bucket_bits(blocks)
     dealt = (rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
              .repartition(blocks, "block"))
@@ -67,23 +72,29 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
                         F.when(F.col("n_words") > 0, F.col("score")).alias("score"))
 
 
+@F.pandas_udf(BinaryType())
+def compressed_words(texts: pd.Series) -> pd.Series:
+    """The words of each text, compressed for the way to its block."""
+    return texts.map(lambda text: zlib.compress(b" ".join(words_of(text)), 1))
+
+
 def documents(pdf: pd.DataFrame, order: int):
     """Per document, the hashes of its 1- to ``order``-grams, by the word that ends them."""
-    texts = pdf["text"].tolist()
+    texts = [zlib.decompress(data) for data in pdf["text"]]
     start = 0
     while start < len(texts):
         stop, size = start, 0
         while stop < len(texts) and (stop == start or size + len(texts[stop]) < SLICE_BYTES):
             size += len(texts[stop])
             stop += 1
-        joined = b"".join(b" %b " % text.translate(WORD_BYTES) for text in texts[start:stop])
+        joined = b"".join(b" %b " % text for text in texts[start:stop])
         words, starts = word_hashes(np.frombuffer(joined, np.uint8))
         edges = np.searchsorted(starts, np.cumsum([0, *(len(text) + 2 for text in texts[start:stop])]))
         for low, high in zip(edges[:-1], edges[1:], strict=True):
             grams = [words[low:high]]
             for n in range(2, order + 1):
                 grams.append(mixed(grams[-1][:-1] * np.uint64(GOLDEN) + words[low + n - 1:high]))
-            yield grams
+            yield [level & KEY_BITS for level in grams]
         start = stop
 
 
