@@ -225,6 +225,14 @@ def device_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.device_last_seen(classified)
 
 
+def device_day_report(spark: SparkSession, tables_dir: str, threshold_seconds: int = HOUR) -> DataFrame:
+    """Quality of each device's messages by day of arrival, to decide which devices need service."""
+    columns = ["seq", "topic", "payload", "received_at"]
+    unique = (_subscribed(spark, tables_dir, columns).groupBy(*columns)
+              .agg(F.count(F.lit(1)).alias("deliveries")))
+    return A.device_day_report(I.classified(unique, _families(spark, tables_dir)), threshold_seconds)
+
+
 def unsubscribed_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unsubscribed_topics(_read(spark, tables_dir, "sensor_messages")
                                  .select("seq", "topic"), _read(spark, tables_dir, "topic_filters"))
@@ -254,6 +262,11 @@ def store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(spark, tables_dir).select("ts", "family", "qualifier", "raw", "day")
 
 
+def store_in_seconds(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the store with one time unit, so that queries in seconds find every reading."""
+    return PS.write_in_seconds(store(spark, tables_dir), path or new_folder(spark, "seconds"))
+
+
 def merge_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.merge_conflicts(_read(spark, tables_dir, "cell_snapshot"),
                              _families(spark, tables_dir), _cell_log(spark, tables_dir))
@@ -268,6 +281,19 @@ def series_gaps(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
     return A.series_gaps(store(spark, tables_dir), start, stop, threshold_seconds)
 
 
+def network_state(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
+                  stop: int = MONTH_STOP, step: int = HOUR) -> DataFrame:
+    """Last known value of every series at regular moments, and its age."""
+    return A.network_state(store(spark, tables_dir), start, stop, step)
+
+
+def reading_outliers(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
+                     stop: int = MONTH_STOP, window_seconds: int = 24 * HOUR,
+                     min_readings: int = 10, factor: float = 3) -> DataFrame:
+    """Readings far outside what their series showed just before: bursts, leaks, faulty sensors."""
+    return A.reading_outliers(store(spark, tables_dir), start, stop, window_seconds, min_readings, factor)
+
+
 def non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.non_numeric_cells(store(spark, tables_dir))
 

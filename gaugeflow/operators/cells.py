@@ -130,3 +130,16 @@ def merge_conflicts(snapshot: DataFrame, families,
     return (per_key.where((F.col("has_snap") == 1) & (F.col("has_msg") == 1)
                           & (F.col("snapshot_raw") != F.col("message_raw")))
             .select(*KEY, "snapshot_raw", "message_raw"))
+
+
+def in_seconds(store: DataFrame) -> DataFrame:
+    """The store with keys of 13 digits, which are in milliseconds, moved to their second.
+
+    A cell that was keyed in seconds wins over moved ones; of these the latest wins.
+    """
+    moved = F.col("ts").between(10**12, 10**13 - 1)
+    second = F.when(moved, F.expr("ts div 1000")).otherwise(F.col("ts"))
+    return (store.groupBy(second.alias("second"), "family", "qualifier")
+            .agg(F.max_by("raw", F.struct((~moved).alias("kept"), "ts")).alias("raw"))
+            .select(F.col("second").alias("ts"), "family", "qualifier", "raw",
+                    F.expr("second div 86400").alias("day")))

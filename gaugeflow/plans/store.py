@@ -41,6 +41,16 @@ def write_store(store: DataFrame, path: str, mode: str = "errorifexists",
     writer.partitionBy("day", "family").parquet(path)
 
 
+def write_in_seconds(store: DataFrame, path: str) -> DataFrame:
+    """Write the store with all keys in seconds to the new folder ``path`` and open it."""
+    from gaugeflow.plans.ingest import cluster_by_partition
+    rows = C.in_seconds(store)
+    (cluster_by_partition(rows, ["day", "family"])
+     .sortWithinPartitions("day", "family", "qualifier", "ts")
+     .write.partitionBy("day", "family").parquet(path))
+    return store.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def build_store(spark: SparkSession, snapshot: DataFrame, families,
                 cell_log: DataFrame, path: str) -> DataFrame:
     """Merge snapshot and message cells into a new store at ``path``.

@@ -19,7 +19,8 @@ JOBS.update({
 })
 ODD = ["parse_messages", "reject_messages", "store_merge", "typed_points", "bucket_summary",
        "all_series_downsample", "unsubscribed_topics", "snapshot_rejects", "merge_conflicts",
-       "late_messages", "preview_rows", "non_numeric_cells", "raw_archive", "series_gaps"]
+       "late_messages", "preview_rows", "non_numeric_cells", "raw_archive", "series_gaps",
+       "device_day_report", "store_in_seconds", "network_state", "reading_outliers"]
 
 
 def test_every_reference_has_a_job():
