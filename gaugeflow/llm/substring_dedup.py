@@ -33,14 +33,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.blocks import block_count, bucket_bits, by_bucket, id_ranges, packed, unpacked
+from gaugeflow.llm.blocks import block_count, bucket_bits, by_bucket, id_ranges, numbers, packed, unpacked
 from gaugeflow.llm.hashing import mixed, string_hashes, window_minimum
 
 TRIGGER = 20
 TRIGGER_BITS = np.uint64(0xFFFFFFFF00000000)
+HALF = np.uint64(32)
 BLOCK_BYTES = 6 << 20
 CHUNK = 1 << 14
 MESSAGE = "bucket int, block int, data binary"
+PHRASE_MESSAGE = MESSAGE + ", rest binary"
 ANSWER = "block int, bucket int, data binary"
 RESULT = ("doc_id long, known boolean, others string, n_bytes long, "
           "spans array<struct<start:long,stop:long>>, kept binary")
@@ -70,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def send_phrases(pdf: pd.DataFrame) -> pd.DataFrame:
         block = Block(pdf, length)
-        return packed(block.number, block.sent_phrases, bits)
+        return packed(block.number, block.sent_phrases, bits, rest=block.sent_rest)
 
     def send_strings(docs_pdf: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
         block = Block(docs_pdf, length)
@@ -84,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         return block.result()
 
     by_block = dealt.groupBy("block")
-    phrases = (by_block.applyInPandas(send_phrases, MESSAGE)
+    phrases = (by_block.applyInPandas(send_phrases, PHRASE_MESSAGE)
                .groupBy("bucket").applyInPandas(answer_phrases, ANSWER))
     strings = (by_block.cogroup(phrases.groupBy("block")).applyInPandas(send_strings, MESSAGE)
                .groupBy("bucket").applyInPandas(answer_strings, ANSWER))
@@ -108,27 +110,29 @@ class Block:
         self.starts = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.ids = self.docs["id"].to_numpy()
-        self.start, self.size, keys = phrases_of(self.text, self.starts, length)
+        self.start, self.size, trigger, content = phrases_of(self.text, self.starts, length)
         self.owner = self.ids[self.document_at(self.start)]
 
-        order = np.argsort(keys)
-        keys = keys[order]
-        new = changes(keys)
+        order = np.lexsort((content, trigger))
+        trigger, content = trigger[order], content[order]
+        new = changes(trigger) | changes(content)
         self.phrase = np.empty(len(order), np.int64)
         self.phrase[order] = np.cumsum(new) - 1
         first = np.flatnonzero(new)
         # documents are sorted by id, so the first copy has the smallest one
         self.first_owner = self.owner[np.minimum.reduceat(order, first)] if len(first) else self.owner
-        keys = keys[first]
-        trigger = keys & TRIGGER_BITS
+        trigger, content = trigger[first], content[first]
         again = ~changes(trigger)
         self.shared_trigger = again | np.append(again[1:], False)[:len(again)]
 
         # A trigger with several phrases here is one marker; its phrases travel by content.
-        keys = np.concatenate([np.where(self.shared_trigger, mixed(keys), keys),
-                               trigger[self.shared_trigger & ~again]])
+        # The key of any other phrase has room for half of its content hash, the rest goes beside it.
+        markers = trigger[self.shared_trigger & ~again]
+        keys = np.concatenate([np.where(self.shared_trigger, content, trigger | content >> HALF), markers])
+        rest = np.concatenate([np.where(self.shared_trigger, np.uint64(0), content & ~TRIGGER_BITS),
+                               np.zeros_like(markers)])
         self.sent_order = np.argsort(keys)
-        self.sent_phrases = keys[self.sent_order]
+        self.sent_phrases, self.sent_rest = keys[self.sent_order], rest[self.sent_order]
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, positions, side="right") - 1
@@ -180,12 +184,12 @@ class Block:
 
 
 def phrases_of(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Start, number of strings and key of every phrase.
+    """Start, number of strings, trigger hash and content hash of every phrase.
 
     The trigger of a string is the part of ``TRIGGER`` bytes with the smallest
-    hash; neighbouring strings with the same trigger form a phrase.  The upper
-    half of a key is a hash of the trigger, the lower half a hash of the content,
-    which sums the hashes of the phrase's strings.
+    hash; neighbouring strings with the same trigger form a phrase.  The hash of the
+    trigger fills the upper half of 64 bits.  The hash of the content has all 64 and
+    sums the hashes of the phrase's strings.
     """
     found = []
     inside = np.ones(len(text), bool)
@@ -198,10 +202,9 @@ def phrases_of(text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
         content = np.add.reduceat(mixed(strings), cut)
         size = np.diff(np.append(cut, high - low))
         use = valid[cut]
-        key = mixed(trigger[cut]) & TRIGGER_BITS | mixed(content) >> np.uint64(32)
-        found.append((cut[use] + low, size[use], key[use]))
+        found.append((cut[use] + low, size[use], mixed(trigger[cut[use]]) & TRIGGER_BITS, mixed(content[use])))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return (*np.zeros((2, 0), np.int64), *np.zeros((2, 0), np.uint64))
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
@@ -225,8 +228,9 @@ def chunks(n: int) -> Iterator[tuple[int, int]]:
 def answer_phrases(pdf: pd.DataFrame) -> pd.DataFrame:
     """Per phrase: 1 if an earlier block has it, plus 2 if its trigger starts other phrases too."""
     pdf, keys, sizes = unpacked(pdf)
-    order = np.argsort(keys)
-    new = changes(keys[order])
+    rest = np.concatenate([numbers(data) for data in pdf["rest"]])
+    order = np.lexsort((rest, keys))
+    new = changes(keys[order]) | changes(rest[order])
     new_trigger = changes(keys[order] & TRIGGER_BITS)
     group = np.cumsum(new_trigger) - 1
     several = np.bincount(group[new])[group] > 1
