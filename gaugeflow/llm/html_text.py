@@ -3,7 +3,7 @@
 A single page may mislead: a short article can have a long discussion below it.
 Pages of one host share templates, though.  Each page scores its containers and
 votes for the path of the best one, written as tags and classes without numbers.
-The votes are added up per host, and every page is then read again at its host's
+Every page has one vote.  The votes are added up per host, and every page is then read again at its host's
 winning path.
 """
 
@@ -46,7 +46,11 @@ BOILERPLATE_NAMES = {
     "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pager", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"}
+#: Elements that are part of a text, never the container of all of it.
+TEXT_PARTS = {"blockquote", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr",
+              "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "pre", "figure", "figcaption", "details", "summary"}
 MOST = 0.6
+NEARLY_ALL = 0.95
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -61,9 +65,10 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"), host_of(F.col(url_col)).alias("host"))
     votes = (rows.select("host", "html").mapInArrow(vote, "host string, path string, weight long")
-             .groupBy("host", "path").agg(F.sum("weight").alias("weight")))
-    # the greatest weight wins, among equals the first path
-    winners = stored(votes.groupBy("host").agg(F.min_by("path", F.struct(-F.col("weight"), "path")).alias("path")))
+             .groupBy("host", "path")
+             .agg(F.count(F.lit(1)).alias("votes"), F.sum("weight").alias("weight")))
+    # the most votes win, among equals the longer texts, then the first path
+    winners = stored(votes.groupBy("host").agg(F.min_by("path", F.struct(-F.col("votes"), -F.col("weight"), "path")).alias("path")))
     return (rows.join(small_side(winners), "host", "left").select("page_id", "url", "html", "path")
             .mapInArrow(extract, "page_id long, url string, text string"))
 
@@ -178,13 +183,17 @@ class Page:
                 return
 
     def best(self) -> int | None:
-        """The innermost article with most of the page's text, else the innermost such container."""
+        """The innermost article with most of the page's text, else the innermost container of nearly all of it."""
         best = article = None
+        parts = set()
         for container, weight in enumerate(self.weight):
-            if weight and weight >= MOST * self.weight[0]:
+            tag = self.paths[container].rpartition("/")[2].partition(".")[0]
+            if tag in TEXT_PARTS or self.parents[container] in parts:
+                parts.add(container)
+            if weight and weight >= MOST * self.weight[0] and tag in ("article", "main"):
+                article = container
+            if weight and weight >= NEARLY_ALL * self.weight[0] and container not in parts:
                 best = container
-                if self.paths[container].rpartition("/")[2].partition(".")[0] in ("article", "main"):
-                    article = container
         return best if article is None else article
 
     def text(self, path: str | None) -> str:

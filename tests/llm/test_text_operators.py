@@ -105,6 +105,18 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_main_text_around_a_long_quote(spark):
+    """Made-up pages without an article element; the first is longer than all others together."""
+    page = "<body><div class='entry'><p>Before</p><div class='box'><p>{}</p></div><p>{}</p></div></body>"
+    quote = "<body><div class='entry'><p>Before it</p><blockquote><p>{}</p></blockquote><p>After it</p></div></body>"
+    pages = [(1, "http://h.org/1", page.format("long " * 999, "end")), (2, "http://h.org/2", page.format("box", "own text")),
+             (3, "http://h.org/3", page.format("box", "more text")), (4, "http://q.org/1", quote.format("said " * 99))]
+    found = main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in found.collect()}
+    assert got[2] == "Before\n\nbox\n\nown text" and got[3] == "Before\n\nbox\n\nmore text"
+    assert got[4] == "Before it\n\n" + ("said " * 99).strip() + "\n\nAfter it"
+
+
 def test_url_verdicts(spark):
     rules = {"com/": "allow", "bad.com/en/": "block", "www.bad.com/en/": "allow", "net/": "block"}
     urls = ["http://A.Com/x?q#f", "https://m.bad.com/en/1", "http://www.bad.com/en/", "http://bad.com/fr/", "no scheme",
