@@ -39,18 +39,21 @@ CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "blockquote"}
 BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "head", "button", "select", "dialog", "menu",
                     "svg", "object", "audio", "video", "canvas"}
-#: Parts of class, id and role names that mark menus, notices, adverts and reader comments.
+#: Class, id and role names, or last parts of them, that mark menus, notices, adverts and reader comments.
 BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "copyright", "discussion", "disqus",
     "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pager", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"}
+#: First parts of names that tell what an element has, not what it is.
+STATES = {"has", "no", "with", "without"}
 #: Elements that are part of a text, never the container of all of it.
 TEXT_PARTS = {"blockquote", "ul", "ol", "li", "dl", "dt", "dd", "table", "caption", "thead", "tbody", "tfoot", "tr",
               "h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "pre", "figure", "figcaption", "details", "summary"}
 MOST = 0.6
 NEARLY_ALL = 0.95
+WANTED, UNWANTED = 0, -1
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -98,14 +101,21 @@ class Page:
     """Text blocks of a page and the containers that hold them."""
 
     def __init__(self, source: str):
+        self.read(source, set())
+        if misnamed := self.misnamed():
+            self.read(source, misnamed)
+
+    def read(self, source: str, misnamed: set[int]) -> None:
+        """Reads the page; the names of the elements with these numbers do not count."""
         self.paths, self.parents, self.weight = [""], [-1], [0]
         self.blocks: list[tuple[int, str]] = []
-        # open elements: tag, container, whether text in it is wanted
-        self.open: list[tuple[str, int, bool]] = [("", 0, True)]
+        # open elements: tag, container, and WANTED, UNWANTED or the number of the element whose name drops the text
+        self.open: list[tuple[str, int, int]] = [("", 0, WANTED)]
         self.pending: list[str] = []
-        self.read(source)
-
-    def read(self, source: str) -> None:
+        self.number, self.ignored = 0, misnamed
+        # elements dropped by name: the one around it and the share of the page's text that overrules the name
+        self.named: dict[int, tuple[int, float]] = {}
+        self.named_size: dict[int, int] = {WANTED: 0}
         at = 0
         while found := TAG.search(source, at):
             self.take(source[at:found.start()])
@@ -130,8 +140,20 @@ class Page:
         self.end_block()
 
     def take(self, text: str) -> None:
-        if text and self.open[-1][2]:
+        state = self.open[-1][2]
+        if state == WANTED:
             self.pending.append(text)
+        elif state != UNWANTED:
+            size = len(" ".join(text.split()))
+            while state != WANTED:
+                self.named_size[state] += size
+                state = self.named[state][0]
+            self.named_size[WANTED] += size
+
+    def misnamed(self) -> set[int]:
+        """Elements that were dropped by name but hold too much of the page's text for that."""
+        total = self.weight[0] + self.named_size[WANTED]
+        return {number for number, (_, share) in self.named.items() if self.named_size[number] > share * total}
 
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.pending)).split())
@@ -144,21 +166,27 @@ class Page:
                 container = self.parents[container]
 
     def start(self, tag: str, attributes: str) -> None:
-        _, container, wanted = self.open[-1]
+        self.number += 1
+        _, container, state = self.open[-1]
         if tag not in INLINE or tag in CLOSES:
             if tag in ("td", "th"):
                 self.pending.append(" ")
             else:
                 self.end_block()
             self.end_open(CLOSES.get(tag, {"p"}))
-            _, container, wanted = self.open[-1]
-        wanted = wanted and not boilerplate(tag, attributes)
-        if tag not in INLINE and tag != "p" and wanted:
+            _, container, state = self.open[-1]
+        if state != UNWANTED:
+            if tag in BOILERPLATE_TAGS or hidden(tag, attributes):
+                state = UNWANTED
+            elif self.number not in self.ignored and (share := overruling_share(tag, attributes)):
+                self.named[self.number], self.named_size[self.number] = (state, share), 0
+                state = self.number
+        if tag not in INLINE and tag != "p" and state == WANTED:
             self.paths.append(f"{self.paths[container]}/{tag}{general_class(attributes)}")
             self.parents.append(container)
             self.weight.append(0)
             container = len(self.paths) - 1
-        self.open.append((tag, container, wanted))
+        self.open.append((tag, container, state))
 
     def end_open(self, tags: set[str]) -> None:
         """Closes the outermost open element of these kinds, if no container lies between."""
@@ -208,14 +236,23 @@ class Page:
         return "\n\n".join(text for container, text in self.blocks if container in inside)
 
 
-def boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    names = " ".join("".join(found) for found in CLASSES.findall(attributes))
-    return (any(part.lower() in BOILERPLATE_NAMES for part in NAME_PART.findall(names))
-            or HIDDEN.search(attributes) is not None)
+def hidden(tag: str, attributes: str) -> bool:
+    return bool(attributes) and tag not in ("html", "body", "main") and HIDDEN.search(attributes) is not None
+
+
+def overruling_share(tag: str, attributes: str) -> float:
+    """0 if no name marks the element as boilerplate, else the share of the page's text that overrules the name.
+
+    A name that is boilerplate as a whole is surer than one that only ends so.
+    """
+    if not attributes or tag in ("html", "body", "main", "article"):
+        return 0
+    share = 0
+    for name in " ".join("".join(found) for found in CLASSES.findall(attributes)).split():
+        parts = [part.lower() for part in NAME_PART.findall(name)]
+        if parts and parts[-1] in BOILERPLATE_NAMES and parts[0] not in STATES:
+            share = max(share, NEARLY_ALL if len(parts) == 1 else MOST)
+    return share
 
 
 def general_class(attributes: str) -> str:

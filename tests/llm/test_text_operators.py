@@ -10,7 +10,7 @@ import pytest
 
 from gaugeflow.llm import byte_pairs, url_filter
 from gaugeflow.llm.decontaminate import benchmark_hits
-from gaugeflow.llm.html_text import main_text
+from gaugeflow.llm.html_text import Page, main_text
 from gaugeflow.llm.ngram_model import backoff_scores
 from tests.llm.test_dedup import table, texts
 
@@ -117,6 +117,14 @@ def test_main_text_around_a_long_quote(spark):
     assert got[4] == "Before it\n\n" + ("said " * 99).strip() + "\n\nAfter it"
 
 
+@pytest.mark.parametrize("start", [
+    "div class='content has-sidebar'", "div class='elementor-widget-container'", "article class='post category-social'",
+    "div id='page-with-menu'", "div class='search'", "div class='widget'><div class='left-menu'"])
+def test_main_text_in_a_container_named_like_boilerplate(start):
+    page = Page(f"<body><div class='ad'>buy</div><{start}><p>{'text ' * 30}</p></div></article></body>")
+    assert page.text(None) == ("text " * 30).strip()
+
+
 def test_url_verdicts(spark):
     rules = {"com/": "allow", "bad.com/en/": "block", "www.bad.com/en/": "allow", "net/": "block"}
     urls = ["http://A.Com/x?q#f", "https://m.bad.com/en/1", "http://www.bad.com/en/", "http://bad.com/fr/", "no scheme",
