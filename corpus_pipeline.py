@@ -4,6 +4,9 @@ Each stage takes the documents that the one before it kept, decides anew on
 those alone, and returns the columns of ``documents``; the last one returns
 tokens.  ``run`` writes each result to the shared folder before the next stage
 reads it.
+
+Stages decide on rows, not on ids, so that documents without an id or with a
+repeated one are judged like all others.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import byte_pairs, decontaminate, jobs, simhash, substring_dedup, toxicity
+from gaugeflow.llm.graph import spread_join
 from gaugeflow.llm.storage import stored
 from gaugeflow.sources import read_table
 
@@ -19,19 +23,34 @@ from gaugeflow.sources import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents whose toxicity reaches the limit."""
     labels = read_table(spark, sf_dir, "labels").where(~jobs.held_out())
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    scored = toxicity.score(keyed(docs), toxicity.train(docs, labels), id_col="row_key")
     return without(docs, scored.where(F.col("score") >= jobs.TOXIC_FROM))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    return without(docs, simhash.near_copies(docs).where("doc_id <> component_id"))
+    """Keeps one document of each group of near copies: that with the smallest id, if any has one."""
+    rows = keyed(docs)
+    found = simhash.near_copies(rows, id_col="row_key").groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
+    members = stored(found.join(rows.select("row_key", "doc_id").distinct(), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key"))["row_key"]
+    groups = members.groupBy("component_id").agg(first.alias("first"))
+    later = spread_join(members, groups, ["component_id"], "row_key").where("row_key <> first")
+    kept = without(docs, later.select(F.col("row_key").alias("doc_id")))
+    # rows that are equal in every column have one key
+    repeated = members.where("copies > 1").select(F.col("row_key").alias("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    again = keyed(kept).join(repeated.select(F.col("doc_id").alias("row_key")), "row_key", "left_semi")
+    return without(kept, repeated).unionByName(again.dropDuplicates(["row_key"]).select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts the passages that an earlier document holds; drops documents of which nothing is left.
 
-    A cut may fall inside a character; its remaining bytes go too.
+    A cut may fall inside a character; its remaining bytes go too.  Documents
+    without an id come last.  They do not cut each other, and neither do those with
+    one id.
     """
     marked = docs.withColumn("absent", F.col("text").isNull())
     others = tuple(name for name in marked.columns if name not in ("doc_id", "text"))
@@ -45,7 +64,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that hold a benchmark passage worth a twentieth of their words."""
-    found = decontaminate.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
+    found = decontaminate.benchmark_hits(keyed(docs), read_table(spark, sf_dir, "benchmark"), id_col="row_key")
     return without(docs, found.where(jobs.contaminated()))
 
 
@@ -57,8 +76,16 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
                           F.decode("decoded", "UTF-8").alias("text"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, a hash of the whole row that is never null."""
+    nulls = [F.col(name).isNull() for name in docs.columns]
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *nulls))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose row keys are not among the ``doc_id`` of the rejected."""
+    keys = rejected.select(F.col("doc_id").alias("row_key"))
+    return keyed(docs).join(keys, "row_key", "left_anti").select(*docs.columns)
 
 
 def valid_text(data: Column) -> Column:
