@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import (byte_pairs, decontaminate, embedding_dedup, html_text, ngram_model, quality, simhash,
-                           substring_dedup, toxicity, url_filter)
+from gaugeflow.llm import (byte_pairs, centroids, decontaminate, embedding_dedup, html_text, manifest, ngram_model,
+                           packing, quality, simhash, substring_dedup, toxicity, url_filter)
 from gaugeflow.sources import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -106,3 +110,39 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def held_out() -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle proof of every document, and whether it exposes a change of a third of them.
+
+    The change puts the capitals A-Z of a text in lower case.  It is made in the rows
+    that are verified, never in the table.
+    """
+    docs = read_table(spark, tables, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    found = manifest.manifest(docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"),
+                                          F.when(chosen, leaf(lower)).alias("changed")), "lang", "doc_id")
+    return (found.withColumn("folded_root", manifest.folded(F.coalesce("changed", "leaf"), F.col("path")))
+            .select("doc_id", "leaf", "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every document, or piece of a long one, in training sequences of 4096 tokens."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    pieces = packing.token_pieces(read_table(spark, tables, "documents"), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Nearest of eight centroids for every embedding, after ten rounds."""
+    found = centroids.clusters(read_table(spark, tables, "embeddings"), k=8, rounds=10)
+    components = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(components, 256).alias("centroid_sha256"))
