@@ -2,7 +2,8 @@
 
 The tiktoken library does the encoding.  It matches the split pattern over a
 whole text at once; long texts are therefore cut first, and only where a match
-must begin in any case: at a single space between two other characters.
+must begin in any case: at a single space between two other characters.  The
+matcher fails on very long white space, so that is encoded without it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from gaugeflow.llm.text import id_and_bytes
 #: Contractions, then words, numbers and other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Characters that ``\s`` matches in the split pattern, many in a row.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+#: Encodes a whole text as one match.
+UNSPLIT = r"(?s:.+)"
 PIECE_CHARS = 1 << 16
 ROWS = 500
 ENCODED = pa.schema([("doc_id", pa.int64()), ("tokens", pa.list_(pa.int32()))])
@@ -39,10 +44,10 @@ def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: st
     name = shipped(docs, rank_file)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoding_of(SparkFiles.get(name), pattern)
+        encoding, unsplit = (encoding_of(SparkFiles.get(name), split) for split in (pattern, UNSPLIT))
         for batch in batches:
             for rows in slices(batch):
-                tokens = [encode_text(text.decode(), encoding) for text in rows["text"].to_pylist()]
+                tokens = [encode_text(text.decode(), encoding, unsplit) for text in rows["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(tokens, pa.list_(pa.int32()))],
                                                  schema=ENCODED)
 
@@ -87,7 +92,19 @@ def encoding_of(path: str, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def encode_text(text: str, encoding: tiktoken.Encoding, piece_chars: int = PIECE_CHARS) -> list[int]:
+def encode_text(text: str, encoding: tiktoken.Encoding, unsplit: tiktoken.Encoding) -> list[int]:
+    """Tokens of a text of any length and form."""
+    tokens, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        # white space before other text is one match without its last character
+        stop = space.end() - (space.end() < len(text))
+        tokens += encode_section(text[start:space.start()], encoding)
+        tokens += unsplit.encode_ordinary(text[space.start():stop])
+        start = stop
+    return tokens + encode_section(text[start:], encoding)
+
+
+def encode_section(text: str, encoding: tiktoken.Encoding, piece_chars: int = PIECE_CHARS) -> list[int]:
     tokens, start = [], 0
     while len(text) - start > piece_chars and (cut := SAFE_CUT.search(text, start + piece_chars)):
         tokens += encoding.encode_ordinary(text[start:cut.start()])

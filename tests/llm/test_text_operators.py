@@ -62,7 +62,17 @@ def test_cuts_change_no_token():
         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), byte_pairs.SPLIT_PATTERN)
     text = "don't  stop\t now 12 34,56 \n\n  'twas 'll   end  é x' y " * 30
     for piece in (1, 2, 3, 7, 50):
-        assert byte_pairs.encode_text(text, encoding, piece) == encoding.encode_ordinary(text)
+        assert byte_pairs.encode_section(text, encoding, piece) == encoding.encode_ordinary(text)
+
+
+def test_very_long_white_space(spark):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    long = [" " * 1_200_000, "a" + "\n" * 1_200_000 + "b"]
+    found = byte_pairs.decode(byte_pairs.encode(table(spark, list(enumerate(long))), rank_file), rank_file)
+    assert [bytes(r.decoded).decode() for r in found.orderBy("doc_id").collect()] == long
+    encoding, unsplit = (byte_pairs.encoding_of(rank_file, split) for split in (byte_pairs.SPLIT_PATTERN, byte_pairs.UNSPLIT))
+    for text in (" " * 9000 + "end", "a\t" + "\n " * 3000, "1" + "\u3000" * 5000 + "'s " + " " * 5000 + "\x1c"):
+        assert byte_pairs.encode_text(text, encoding, unsplit) == encoding.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("order,block_bytes", [(1, 1 << 20), (2, 2000), (3, 2000)])
