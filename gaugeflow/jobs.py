@@ -23,13 +23,16 @@ from gaugeflow.functions.timetext import local_time_to_epoch as _local_time
 from gaugeflow.functions.topics import enabled_patterns
 from gaugeflow.operators import audit as A
 from gaugeflow.operators import cells as C
+from gaugeflow.operators import compare as CO
 from gaugeflow.operators import ingest as I
 from gaugeflow.operators import requests as RQ
 from gaugeflow.operators import results as R
 from gaugeflow.operators import scan as S
+from gaugeflow.operators import summaries as SU
 from gaugeflow.plans import ingest as PI
 from gaugeflow.plans import query as Q
 from gaugeflow.plans import store as PS
+from gaugeflow.plans import summaries as PU
 from gaugeflow.schemas import REJECTS
 from gaugeflow.session import (code_fingerprint, committed, input_fingerprint, new_folder,
                                scratch_root)
@@ -40,6 +43,7 @@ MONTH_STOP = 1751328000       # 2025-07-01 00:00:00 UTC
 WEEK_STOP = 1749340800        # 2025-06-08 00:00:00 UTC
 HOUR = 3600
 TANK_LEVEL = "data:tank-main-level"
+GATEWAY_SIGNAL = "tele:gw-main-rssi"
 GATEWAY_AND_TANK = "tele:gw-main-rssi,data:tank-main-level"
 TANK_AND_GATEWAY = "data:tank-main-level,tele:gw-main-rssi"
 REPLY_TOPIC = "riverbend/replies/client-00-0001"
@@ -206,6 +210,13 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.reject_summary(reject_messages(spark, tables_dir))
 
 
+def reject_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected payloads grouped by form: which fault, how often, on how many devices."""
+    columns = ["seq", "topic", "payload", "received_at"]
+    unique = I.unique_messages(_subscribed(spark, tables_dir, columns))
+    return A.reject_templates(I.classified(unique, _families(spark, tables_dir)))
+
+
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_deliveries(_read(spark, tables_dir, "sensor_messages")
                                   .select("seq", "topic", "payload"))
@@ -294,6 +305,26 @@ def reading_outliers(spark: SparkSession, tables_dir: str, start: int = MONTH_ST
     return A.reading_outliers(store(spark, tables_dir), start, stop, window_seconds, min_readings, factor)
 
 
+def series_quantiles(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
+                     stop: int = MONTH_STOP) -> DataFrame:
+    """Median and 95th percentile of every series over a range of days, to set alarm limits.
+
+    The first call stores a sketch for each series and day; all calls read those alone.
+    """
+    path = f"{scratch_root(spark)}/sketches-{_fingerprint(spark, tables_dir, STORE_TABLES)}"
+    key = (_session_key(spark), path)
+    if key not in _OPENED:
+        _OPENED[key] = PU.write_day_sketches(store(spark, tables_dir), path)
+    return SU.quantiles(_OPENED[key], start, stop, {"median": 0.5, "p95": 0.95})
+
+
+def aligned_series(spark: SparkSession, tables_dir: str, first: str = TANK_LEVEL, second: str = GATEWAY_SIGNAL,
+                   start: int = MONTH_START, stop: int = MONTH_STOP) -> DataFrame:
+    """Compare two series that report at different times; each is ``family:qualifier``."""
+    names = [tuple(name.split(":", 1)) for name in (first, second)]
+    return CO.aligned_series(store(spark, tables_dir), *names, start, stop)
+
+
 def non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.non_numeric_cells(store(spark, tables_dir))
 

@@ -4,7 +4,10 @@ from gaugeflow.streaming.ingest import (start_ingest_streams, start_reject_summa
                                         start_store_merge, start_source_copy,
                                         stream_source_job, stream_ingest_job,
                                         stream_reject_summary_job, stream_cell_merge_job)
+from gaugeflow.streaming.rollup import rollup_query_job, start_rollup
+from gaugeflow.streaming.silences import silent_device_alarms_job, start_silence_alarms
 
-__all__ = ["start_ingest_streams", "start_reject_summary", "start_store_merge",
+__all__ = ["rollup_query_job", "start_rollup", "silent_device_alarms_job", "start_silence_alarms",
+           "start_ingest_streams", "start_reject_summary", "start_store_merge",
            "start_source_copy", "stream_source_job", "stream_ingest_job",
            "stream_reject_summary_job", "stream_cell_merge_job"]

@@ -16,11 +16,14 @@ JOBS.update({
     "stream_source": streaming.stream_source_job,
     "stream_reject_summary": streaming.stream_reject_summary_job,
     "stream_cell_merge": streaming.stream_cell_merge_job,
+    "rollup_query": streaming.rollup_query_job,
+    "silent_device_alarms": streaming.silent_device_alarms_job,
 })
 ODD = ["parse_messages", "reject_messages", "store_merge", "typed_points", "bucket_summary",
        "all_series_downsample", "unsubscribed_topics", "snapshot_rejects", "merge_conflicts",
        "late_messages", "preview_rows", "non_numeric_cells", "raw_archive", "series_gaps",
-       "device_day_report", "store_in_seconds", "network_state", "reading_outliers"]
+       "device_day_report", "store_in_seconds", "network_state", "reading_outliers", "rollup_query",
+       "silent_device_alarms", "reject_templates", "aligned_series"]
 
 
 def test_every_reference_has_a_job():
