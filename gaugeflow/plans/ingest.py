@@ -9,9 +9,12 @@ micro-batch, adds nothing:
   commits a task's files together, so a failed earlier attempt leaves whole
   messages or none;
 * the archive writes each batch under its own folder, once, with its lines in
-  order of ``seq``, and keeps a ledger of archived ``seq`` values (partitioned by a ``seq`` range) to skip repeated
+  order of ``seq``, and keeps a ledger of archived ``seq`` values to skip repeated
   deliveries that arrive in later batches.
 
+The ledger and the reject table are partitioned by ranges of ``seq``.  A batch opens
+only the ranges it touches, however many batches came before.
+
 Only the partitions a batch touches are read for these checks, and a batch
 already recorded as done in a sink's ``_batches`` folder is skipped outright.
 """
@@ -29,7 +32,7 @@ from gaugeflow.operators import ingest as I
 from gaugeflow.schemas import CELL_LOG, REJECTS
 from gaugeflow.session import committed, partition_folders, path_exists, write_whole
 
-# Seq values per archive-ledger partition.
+# Seq values in one partition of a ledger or of the reject table.
 LEDGER_SPAN = 1 << 20
 DEFAULT_RECORDS_PER_FILE = 100_000
 
@@ -68,8 +71,8 @@ def read_cell_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELL_LOG).parquet(path).select(*CELL_LOG.fieldNames())
 
 
-def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REJECTS).parquet(path)
+def read_rejects(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.schema(REJECTS).parquet(*([path] if isinstance(path, str) else path)).select(*REJECTS.fieldNames())
 
 
 def read_archive(spark: SparkSession, archive_root: str) -> DataFrame:
@@ -136,37 +139,40 @@ def append_cells(spark: SparkSession, cells: DataFrame, path: str,
      .partitionBy("day", "family").parquet(path))
 
 
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Adds ``bucket``, the range of ``seq`` values that a row belongs to."""
+    return rows.withColumn("bucket", F.call_function("div", F.col("seq"), F.lit(LEDGER_SPAN)))
+
+
 def append_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append reject rows of messages the table does not hold yet."""
-    new = rejects
-    if path_exists(spark, path):
-        seen = read_rejects(spark, path).where(_seq_window(rejects)).select("seq").distinct()
-        new = rejects.join(seen, "seq", "left_anti")
-    new.select(*REJECTS.fieldNames()).write.mode("append").parquet(path)
+    new = with_bucket(rejects)
+    if folders := partition_folders(spark, path, "bucket", _values(new, "bucket")):
+        seen = read_rejects(spark, folders).where(_seq_window(rejects)).select("seq").distinct()
+        new = new.join(seen, "seq", "left_anti")
+    new.select(*REJECTS.fieldNames(), "bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
-def not_seen_before(spark: SparkSession, rows: DataFrame, ledger_root: str,
-                    batch_id: str) -> DataFrame:
+def not_seen_before(spark: SparkSession, rows: DataFrame, ledger: str, batch_id: str) -> DataFrame:
     """Rows whose ``seq`` no other batch recorded in the ledger, plus ``bucket``.
 
-    A ledger keeps the ``seq`` values each batch handled, under
-    ``batch=<id>/bucket=<seq div span>``; only the buckets of this batch's
-    ``seq`` values are read.  The batch's own entries are ignored, so a
-    replayed batch finds the same rows again.
+    The batch's own entries are ignored, so a replayed batch finds the same rows again.
     """
-    batch = rows.withColumn("bucket", F.call_function("div", F.col("seq"), F.lit(LEDGER_SPAN)))
-    if not path_exists(spark, ledger_root):
+    batch = with_bucket(rows)
+    folders = partition_folders(spark, ledger, "bucket", _values(batch, "bucket"))
+    if not folders:
         return batch
-    prior = (spark.read.schema("seq bigint, batch string, bucket bigint")
-             .parquet(ledger_root).where(F.col("batch") != batch_id))
-    prior = prior.where(F.col("bucket").isin(_values(batch, "bucket")))
-    return batch.join(prior.select("seq", "bucket").distinct(), ["seq", "bucket"], "left_anti")
+    prior = spark.read.schema("seq bigint, batch string").parquet(*folders).where(F.col("batch") != batch_id)
+    return batch.join(prior.select("seq").distinct(), "seq", "left_anti")
+
 
+def record_seen(rows: DataFrame, ledger: str, batch_id: str) -> None:
+    """Record the ``seq`` values of a batch (with ``bucket``) in the ledger.
 
-def record_seen(spark: SparkSession, rows: DataFrame, ledger_root: str, batch_id: str) -> None:
-    """Record the ``seq`` values of a batch (with ``bucket``) in the ledger, once."""
-    write_whole(spark, f"{ledger_root.rstrip('/')}/batch={batch_id}",
-                rows.select("seq", "bucket").write.partitionBy("bucket").parquet)
+    A replayed batch records them again, which changes nothing.
+    """
+    (cluster_by_partition(rows.select("seq", "bucket", F.lit(batch_id).alias("batch")), ["bucket"])
+     .write.mode("append").partitionBy("bucket").parquet(ledger))
 
 
 def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
@@ -174,19 +180,17 @@ def write_archive(spark: SparkSession, messages: DataFrame, archive_root: str,
     """Archive payloads of one batch of unique subscribed messages, verbatim.
 
     ``messages`` has ``seq`` and ``payload``.  A batch is written once under
-    ``lines/batch=<id>``, in ascending ``seq`` over its files and within them;
-    its ``seq`` values go to ``ledger/batch=<id>``.
+    ``lines/batch=<id>``, in ascending ``seq`` over its files and within them,
+    after its ``seq`` values went to ``ledger``.
     """
     root = archive_root.rstrip("/")
     lines_dir = f"{root}/lines/batch={batch_id}"
-    ledger_root = f"{root}/ledger"
-    ledger_dir = f"{ledger_root}/batch={batch_id}"
-    if path_exists(spark, lines_dir) and path_exists(spark, ledger_dir):
+    if path_exists(spark, lines_dir):
         return
-    batch = not_seen_before(spark, messages.select("seq", "payload"), ledger_root, batch_id)
+    batch = not_seen_before(spark, messages.select("seq", "payload"), f"{root}/ledger", batch_id)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        record_seen(spark, batch, ledger_root, batch_id)
+        record_seen(batch, f"{root}/ledger", batch_id)
         write_whole(spark, lines_dir, I.archive_lines(batch.orderBy("seq")).write
                     .option("maxRecordsPerFile", records_per_file).text)
     finally:

@@ -48,10 +48,27 @@ def test_new_checkpoint_gets_a_later_name(spark, scratch):
 def test_replayed_archive_batch_writes_no_line_again(spark, scratch):
     messages = PI.prepare_messages(FX.messages(spark, FX.MESSAGES_F1), FX.PATTERNS, FX.FAMILIES)
     PI.write_archive(spark, messages, scratch, "b1")
-    for lost in ("lines", "ledger"):
-        os.remove(f"{scratch}/{lost}/batch=b1/_SUCCESS")
+    os.remove(f"{scratch}/lines/batch=b1/_SUCCESS")
     PI.write_archive(spark, messages, scratch, "b1")
     assert PI.read_archive(spark, scratch).count() == 11
+    os.rename(f"{scratch}/lines/batch=b1", f"{scratch}/lost")     # stopped after the ledger was written
+    PI.write_archive(spark, messages, scratch, "b1")
+    PI.write_archive(spark, messages, scratch, "b2")
+    assert PI.read_archive(spark, scratch).count() == 11
+
+
+def test_batches_open_only_their_range_of_the_ledger(spark, scratch):
+    far = [[(k * PI.LEDGER_SPAN + n, "m", "1") for n in range(3)] for k in range(4)]
+    for number, rows in enumerate(far + [far[3]]):
+        batch = spark.createDataFrame(rows, "seq long, payload string, reason string")
+        fresh = PI.not_seen_before(spark, batch, scratch + "/ledger", f"b{number}")
+        read = {path for path in fresh.inputFiles() if "/ledger/" in path}
+        assert fresh.count() == (3 if number < 4 else 0)
+        assert len(read) == (0 if number < 4 else 1)
+        PI.record_seen(fresh, scratch + "/ledger", f"b{number}")
+        PI.append_rejects(spark, batch, scratch + "/rejects")
+    assert {name for name in os.listdir(scratch + "/ledger") if "=" in name} == {f"bucket={k}" for k in range(4)}
+    assert PI.read_rejects(spark, scratch + "/rejects").count() == 12
 
 
 def test_interrupted_write_leaves_no_folder(spark, scratch):
