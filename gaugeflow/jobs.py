@@ -25,6 +25,8 @@ from gaugeflow.operators import audit as A
 from gaugeflow.operators import cells as C
 from gaugeflow.operators import compare as CO
 from gaugeflow.operators import ingest as I
+from gaugeflow.operators import patterns as P
+from gaugeflow.operators import related as RS
 from gaugeflow.operators import requests as RQ
 from gaugeflow.operators import results as R
 from gaugeflow.operators import scan as S
@@ -325,6 +327,37 @@ def aligned_series(spark: SparkSession, tables_dir: str, first: str = TANK_LEVEL
     return CO.aligned_series(store(spark, tables_dir), *names, start, stop)
 
 
+def expected_level(spark: SparkSession, tables_dir: str, start: int = MONTH_START, stop: int = MONTH_STOP,
+                   level_weight: float = 0.2, trend_weight: float = 0.01, season_weight: float = 0.1) -> DataFrame:
+    """Forecast the day after a range for every series, hour by hour."""
+    means = P.hourly_means(store(spark, tables_dir), start, stop)
+    return P.expected_level(means, stop, level_weight, trend_weight, season_weight)
+
+
+def level_shifts(spark: SparkSession, tables_dir: str, start: int = MONTH_START, stop: int = MONTH_STOP,
+                 factor: float = 3) -> DataFrame:
+    """Find when a tank level, pressure or other series changed its level for good."""
+    return P.level_shifts(P.hourly_means(store(spark, tables_dir), start, stop), factor)
+
+
+def related_series(spark: SparkSession, tables_dir: str, start: int = MONTH_START, stop: int = MONTH_STOP,
+                   least_hours: int = 24, limit: float = 0.5) -> DataFrame:
+    """Find sensors that move together, to spot redundant sensors and shared causes."""
+    return RS.related_series(P.hourly_means(store(spark, tables_dir), start, stop), start, stop, least_hours, limit)
+
+
+def unusual_shapes(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
+                   stop: int = MONTH_STOP) -> DataFrame:
+    """Rate every stretch of 24 hours by how little it resembles any other of its series."""
+    return P.unusual_shapes(P.hourly_means(store(spark, tables_dir), start, stop))
+
+
+def chart_shape(spark: SparkSession, tables_dir: str, start: int = MONTH_START, stop: int = MONTH_STOP,
+                columns: int = 100) -> DataFrame:
+    """A few hundred readings of every series that keep the look of its curve."""
+    return P.chart_shape(store(spark, tables_dir), start, stop, columns)
+
+
 def non_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.non_numeric_cells(store(spark, tables_dir))
 
