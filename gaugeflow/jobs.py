@@ -22,6 +22,7 @@ from gaugeflow.functions.selectors import parse_selectors
 from gaugeflow.functions.timetext import local_time_to_epoch as _local_time
 from gaugeflow.functions.topics import enabled_patterns
 from gaugeflow.operators import audit as A
+from gaugeflow.operators.buckets import AGGREGATORS
 from gaugeflow.operators import cells as C
 from gaugeflow.operators import compare as CO
 from gaugeflow.operators import ingest as I
@@ -450,10 +451,15 @@ def result_json(spark: SparkSession, tables_dir: str, selector: str = TANK_LEVEL
     return Q.result_json(store(spark, tables_dir), selector, start, stop, length, aggregator)
 
 
+def _store_for(spark, tables_dir, aggregator) -> DataFrame | None:
+    """The store, unless the aggregator is unknown: its placeholder needs no data."""
+    return store(spark, tables_dir) if aggregator in AGGREGATORS else None
+
+
 def sensor_query_document(spark: SparkSession, tables_dir: str, selector: str = TANK_LEVEL,
                           start: int = MONTH_START, stop: int = MONTH_STOP,
                           length: int = HOUR, aggregator: str = "Max") -> DataFrame:
-    return Q.sensor_query_document(spark, store(spark, tables_dir), selector, start, stop,
+    return Q.sensor_query_document(spark, _store_for(spark, tables_dir, aggregator), selector, start, stop,
                                    length, aggregator)
 
 
@@ -462,7 +468,7 @@ def sensor_query_async(spark: SparkSession, tables_dir: str, selector: str = TAN
                        aggregator: str = "Max", reply_topic: str = REPLY_TOPIC,
                        outbox_path: str | None = None) -> DataFrame:
     outbox = outbox_path or new_folder(spark, "outbox")
-    return Q.sensor_query_async(spark, store(spark, tables_dir), selector, start, stop,
+    return Q.sensor_query_async(spark, _store_for(spark, tables_dir, aggregator), selector, start, stop,
                                 length, aggregator, reply_topic, outbox)
 
 

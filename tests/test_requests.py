@@ -145,3 +145,21 @@ def test_extreme_bounds_leave_other_requests_alone(spark):
     assert {r[0] for r in together} == {1, 2, 4}
     reasons = {r.request_id: r.reason for r in RQ.validate_requests(requests).collect()}
     assert reasons[7] == RQ.UNKNOWN_AGGREGATOR and reasons[2] is None
+
+
+def test_interrupted_append_is_completed(spark, scratch):
+    rows = spark.createDataFrame([(1, "t", 0, "a"), (1, "t", 1, "b"), (2, "t", 0, "c")],
+                                 "request_id long, topic string, seq int, payload string")
+    outbox = scratch + "/outbox"
+    rows.where("payload = 'a'").write.parquet(outbox)
+    os.remove(outbox + "/_SUCCESS")
+    for _ in range(2):
+        RQ.append_request_outbox(spark, rows, outbox)
+        assert sorted(r.payload for r in spark.read.parquet(outbox).collect()) == ["a", "b", "c"]
+
+
+def test_placeholder_needs_no_tables(spark, scratch):
+    missing = scratch + "/none"
+    found = jobs.sensor_query_document(spark, missing, aggregator="Median").collect()
+    assert len(found) == 1 and '"null"' in found[0][0]
+    assert jobs.sensor_query_async(spark, missing, aggregator="Median", outbox_path=scratch + "/out").count() == 2

@@ -3,9 +3,11 @@
 import os
 import shutil
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gaugeflow.operators.audit import series_gaps
+from gaugeflow.operators.audit import reading_outliers, series_gaps
 from gaugeflow.plans import ingest as PI
 from gaugeflow.plans import store as PS
 from gaugeflow.session import write_whole
@@ -109,3 +111,23 @@ def test_gaps_include_silence_at_both_ends(spark):
     found = {tuple(row)[1:] for row in series_gaps(store, 90, day + 20, 10).collect()}
     assert found == {("a", 110, day + 5, day - 105), ("a", day + 5, day + 20, 15), ("b", 90, day + 20, day - 70)}
     assert series_gaps(store, 90, 90, 0).isEmpty()
+
+
+def test_outliers_of_a_busy_series(spark):
+    # Made-up series: a reading every second for a day and more, flat at first, with two spikes.
+    day, n = 86400, 100_000
+    ts = np.arange(n)
+    values = np.where(ts < 50, 0.1, np.where(np.isin(ts, (9000, 95_000)), 1e6, ts % 11)).astype(np.float32)
+    raw = F.when(F.col("ts") < 50, "0.1").when(F.col("ts").isin(9000, 95_000), "1e6").otherwise((F.col("ts") % 11).cast("string"))
+    store = spark.range(n).select(F.col("id").alias("ts"), F.lit("data").alias("family"), F.lit("a").alias("qualifier"),
+                                  F.expr("id div 86400").alias("day")).withColumn("raw", raw)
+    sums, squares = (np.concatenate([[0], np.cumsum(values.astype(float)**power)]) for power in (1, 2))
+    low = np.maximum(ts - day, 0)
+    count = np.maximum(ts - low, 1)
+    mean = (sums[ts] - sums[low]) / count
+    deviation = np.sqrt(np.maximum((squares[ts] - squares[low]) / count - mean**2, 0))
+    deviation[:51], mean[1:51] = 0, np.float32(0.1)
+    want = ts[(ts >= 10) & (np.abs(values - mean) > 3 * deviation + 1e-9)]
+    found = reading_outliers(store, 0, n, day, 10, 3).orderBy("ts").collect()
+    assert [r.ts for r in found] == want.tolist() and {9000, 95_000} <= set(want)
+    assert [r.mean for r in found] == pytest.approx(mean[want].tolist())
