@@ -46,6 +46,12 @@ BOILERPLATE_NAMES = {
     "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "pager", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing",
     "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "topbar", "widget"}
+#: Those of reader comments, notices and adverts, which are never the article.
+NEVER_ARTICLE = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "consent", "cookie", "cookies",
+                 "discussion", "disqus", "gdpr", "notice", "replies", "sponsor", "sponsored"}
+#: Last parts of names that say how something is held, not what it is.
+HOLDERS = {"area", "bar", "block", "box", "button", "buttons", "container", "content", "form", "holder", "inner", "item",
+           "items", "list", "panel", "section", "slot", "unit", "wrap", "wrapper"}
 #: First parts of names that tell what an element has, not what it is.
 STATES = {"has", "no", "with", "without"}
 #: Elements that are part of a text, never the container of all of it.
@@ -243,15 +249,20 @@ def hidden(tag: str, attributes: str) -> bool:
 def overruling_share(tag: str, attributes: str) -> float:
     """0 if no name marks the element as boilerplate, else the share of the page's text that overrules the name.
 
-    A name that is boilerplate as a whole is surer than one that only ends so.
+    A name that is boilerplate as a whole is surer than one that only ends so.  Names of
+    reader comments, notices and adverts are overruled by nothing.
     """
     if not attributes or tag in ("html", "body", "main", "article"):
         return 0
     share = 0
     for name in " ".join("".join(found) for found in CLASSES.findall(attributes)).split():
         parts = [part.lower() for part in NAME_PART.findall(name)]
-        if parts and parts[-1] in BOILERPLATE_NAMES and parts[0] not in STATES:
-            share = max(share, NEARLY_ALL if len(parts) == 1 else MOST)
+        if not parts or parts[0] in STATES:
+            continue
+        whole = all(part in HOLDERS for part in parts[1:])
+        kind = parts[0] if whole else parts[-1]
+        if kind in BOILERPLATE_NAMES:
+            share = max(share, 1 if kind in NEVER_ARTICLE else NEARLY_ALL if whole else MOST)
     return share
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.text import WORD_BYTES, id_and_bytes
 
 MAX_EXAMPLES = 20_000
-MAX_WORDS = 2_000
 MIN_Z = 7
 OFFENSIVE = 0.5
 LINE = ord("\n")
@@ -135,7 +134,7 @@ def telling_words(texts: pd.Series, labels: np.ndarray) -> list[bytes]:
         # an offensive word makes at least half of its documents toxic, and hardly by chance
         if 2 * toxic >= n and z >= MIN_Z:
             found.append((-z, word))
-    return [word for _, word in sorted(found)[:MAX_WORDS]]
+    return [word for _, word in sorted(found)]
 
 
 def ascend(cells: np.ndarray, owners: np.ndarray, plain: np.ndarray, labels: np.ndarray, n_words: int,

@@ -135,6 +135,15 @@ def test_main_text_in_a_container_named_like_boilerplate(start):
     assert page.text(None) == ("text " * 30).strip()
 
 
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "cookie-bar", "ad-slot", "ad-container", "reader-comments"])
+def test_comments_and_adverts_are_never_the_text(name):
+    """Made-up pages; on the second, the article is a single word."""
+    for article in ("A text of some length. " * 9, "Short."):
+        page = Page(f"<body><article><p>{article}</p><div class='{name}'><p>{'talk ' * 400}</p></div></article></body>")
+        assert page.text(None) == article.strip()
+    assert Page(f"<body><div class='{name}'><p>talk</p></div></body>").text(None) == ""
+
+
 def test_url_verdicts(spark):
     rules = {"com/": "allow", "bad.com/en/": "block", "www.bad.com/en/": "allow", "net/": "block"}
     urls = ["http://A.Com/x?q#f", "https://m.bad.com/en/1", "http://www.bad.com/en/", "http://bad.com/fr/", "no scheme",
