@@ -7,7 +7,7 @@ document for one, two for one, or hand a document over, as long as the squared
 fill grows.  So the emptiest sequences lose their documents until some are empty.
 
 What is still underfull goes on to the next round, where the sequences of several
-groups meet.  Rounds end when a single group is left or a round saves no sequence.
+groups meet.  Rounds end when a single group is left or a round fills no sequence.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from gaugeflow.llm.text import id_and_bytes
 
 SECTION_CHARS = 1 << 20
 #: Words whose tokens a worker remembers.
-WORDS = 1 << 20
+WORDS = 1 << 21
+STOPS = (".", ",")
 GROUP_ROWS = 8192
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary())])
@@ -55,8 +56,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         words = words_of_file(SparkFiles.get(name))
         for batch in batches:
             for portion in slices(batch):
-                found = [pieces_of(doc_id, words.encode(text.decode()) + end, 4 * capacity)
-                         for doc_id, text in zip(*(column.to_pylist() for column in portion.columns))]
+                doc_ids, texts = (column.to_pylist() for column in portion.columns)
+                texts = [text.decode() for text in texts]
+                words.learn(texts)
+                found = [pieces_of(doc_id, words.encode(text) + end, 4 * capacity) for doc_id, text in zip(doc_ids, texts)]
                 columns = zip(*(piece for pieces in found for piece in pieces))
                 yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in
                                                   zip(columns, PIECES.types)], schema=PIECES)
@@ -78,17 +81,30 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.encode_section, sections(text)))
-
-    def encode_section(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def learn(self, texts: list[str]) -> None:
+        """Encodes the words of the texts that are not known yet."""
         if len(self.known) > WORDS:
             self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, np.array(tokens.ids, "<u4").tobytes()) for word, tokens in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        for section in sections(" ".join(texts)):
+            new = set(split_words(section)).difference(self.known)
+            # a stop after a letter is always a token of its own
+            marked = {word for word in new if word[-1:] in STOPS and word[-2:-1].lower().isalpha()}
+            parts = new - marked
+            parts.update((word[:-1] for word in marked), STOPS)
+            self.add(list(parts.difference(self.known)))
+            self.known.update((word, self.known[word[:-1]] + self.known[word[-1]]) for word in marked)
+
+    def add(self, words: list[str]) -> None:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update((word, np.array(tokens.ids, "<u4").tobytes()) for word, tokens in zip(words, found))
+
+    def encode(self, text: str) -> bytes:
+        """Tokens of a text that was learned just before."""
+        return b"".join(b"".join(map(self.known.__getitem__, split_words(section))) for section in sections(text))
+
+
+def split_words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
 
 
 def sections(text: str) -> Iterator[str]:
@@ -119,10 +135,12 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     places = [rows.where(size == capacity).select("row", F.col("row").alias("sequence_id"),
                                                   F.lit(0).cast("long").alias("offset"))]
     open_rows = rows.where(size < capacity).select("row", size, F.lit(None).cast("long").alias("sequence_id"))
-    saved, groups = True, 2
-    while saved and groups > 1:
-        count, before = open_rows.agg(F.count(F.lit(1)), F.countDistinct("sequence_id")).first()
-        groups = -(-count // GROUP_ROWS)
+    state, groups = None, 2
+    while groups > 1:
+        count, sequences = open_rows.agg(F.count(F.lit(1)), F.countDistinct("sequence_id")).first()
+        if state == (count, sequences):
+            break
+        state, groups = (count, sequences), -(-count // GROUP_ROWS)
         # pieces of one sequence stay together
         group = F.pmod(F.xxhash64(F.coalesce("sequence_id", "row"), F.lit(len(places))), F.lit(max(groups, 1)))
         packed = stored(open_rows.groupBy(group.alias("group"))
@@ -131,7 +149,6 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
         underfull = packed.where("room > 0")
         places.append(packed.where("room = 0").select("row", "sequence_id", "offset"))
         open_rows = underfull.select("row", "length", "sequence_id")
-        saved = before == 0 or packed.agg(F.countDistinct("sequence_id")).first()[0] < before
     places.append(underfull.select("row", "sequence_id", "offset"))
     found = places[0]
     for more in places[1:]:
