@@ -25,6 +25,7 @@ from gaugeflow.operators import audit as A
 from gaugeflow.operators.buckets import AGGREGATORS
 from gaugeflow.operators import cells as C
 from gaugeflow.operators import compare as CO
+from gaugeflow.operators import durations as D
 from gaugeflow.operators import ingest as I
 from gaugeflow.operators import patterns as P
 from gaugeflow.operators import related as RS
@@ -328,6 +329,18 @@ def aligned_series(spark: SparkSession, tables_dir: str, first: str = TANK_LEVEL
     return CO.aligned_series(store(spark, tables_dir), *names, start, stop)
 
 
+def daily_consumption(spark: SparkSession, tables_dir: str, start: int = MONTH_START, stop: int = MONTH_STOP,
+                      ending: str = "-total") -> DataFrame:
+    """Water used per meter and day from running counters, for billing and balances."""
+    return D.daily_consumption(store(spark, tables_dir), start, stop, ending)
+
+
+def state_durations(spark: SparkSession, tables_dir: str, start: int = MONTH_START,
+                    stop: int = MONTH_STOP) -> DataFrame:
+    """How long pumps, valves and sensors stood in each text state per day, for maintenance by running hours."""
+    return D.state_durations(store(spark, tables_dir), start, stop)
+
+
 def expected_level(spark: SparkSession, tables_dir: str, start: int = MONTH_START, stop: int = MONTH_STOP,
                    level_weight: float = 0.2, trend_weight: float = 0.01, season_weight: float = 0.1) -> DataFrame:
     """Forecast the day after a range for every series, hour by hour."""

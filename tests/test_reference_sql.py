@@ -23,7 +23,8 @@ ODD = ["parse_messages", "reject_messages", "store_merge", "typed_points", "buck
        "all_series_downsample", "unsubscribed_topics", "snapshot_rejects", "merge_conflicts",
        "late_messages", "preview_rows", "non_numeric_cells", "raw_archive", "series_gaps",
        "device_day_report", "store_in_seconds", "network_state", "reading_outliers", "rollup_query",
-       "silent_device_alarms", "reject_templates", "aligned_series"]
+       "silent_device_alarms", "reject_templates", "aligned_series", "daily_consumption",
+       "state_durations"]
 
 
 def test_every_reference_has_a_job():
