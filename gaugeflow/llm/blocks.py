@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MARKS = 64
+
 
 def block_count(rows: DataFrame, text_col: str, block_bytes: int) -> int:
     """How many blocks of about ``block_bytes`` the texts fill."""
@@ -24,10 +26,17 @@ def bucket_bits(blocks: int) -> int:
     return max(1, (blocks - 1).bit_length())
 
 
-def id_ranges(rows: DataFrame, id_col: str, blocks: int) -> Column:
-    """A column that numbers ``blocks`` ranges of ids with about equally many rows."""
+def id_ranges(rows: DataFrame, id_col: str, text_col: str, blocks: int, block_bytes: int) -> Column:
+    """A column that numbers ``blocks`` ranges of ids with about equally many bytes of text.
+
+    A text counts once for every ``MARKS``-th part of a block that it fills.  What is left
+    over counts with a probability by its size, which a hash decides.
+    """
+    size = F.octet_length(text_col) * MARKS / block_bytes
+    marks = F.floor(size + F.pmod(F.xxhash64(id_col, size), F.lit(1 << 20)) / (1 << 20)).cast("int")
+    weighted = rows.select(F.explode(F.array_repeat(id_col, marks)).alias("id"))
     shares = [k / blocks for k in range(1, blocks)]
-    found = rows.agg(F.percentile_approx(id_col, shares, 100 * blocks + 10_000)).first()[0] if shares else []
+    found = weighted.agg(F.percentile_approx("id", shares, 100 * blocks + 10_000)).first()[0] if shares else []
     bounds = np.unique(np.array(found or [], np.int64))
 
     @F.pandas_udf("int")

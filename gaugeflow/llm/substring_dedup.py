@@ -19,7 +19,7 @@ coarse to fine:
    string by string, again through buckets.
 3. Each block turns the answers into spans and cuts them out.
 
-Documents are dealt to blocks by ranges of their id, so an earlier block holds
+Documents are dealt to blocks of equal size by ranges of their id, so an earlier block holds
 smaller ids and no ids need to travel.  Blocks send each distinct key once: a
 passage that a third of all documents hold is one key per block.
 """
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     blocks = block_count(rows, "text", block_bytes)
     bits = bucket_bits(blocks)
-    dealt = rows.withColumn("block", id_ranges(rows, "id", blocks)).repartition(blocks, "block")
+    dealt = rows.withColumn("block", id_ranges(rows, "id", "text", blocks, block_bytes)).repartition(blocks, "block")
 
     def send_phrases(pdf: pd.DataFrame) -> pd.DataFrame:
         block = Block(pdf, length)
