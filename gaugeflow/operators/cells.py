@@ -8,7 +8,7 @@ self-join is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from gaugeflow.functions.payload import SECONDS_PER_DAY, family_declared
 from gaugeflow.operators.ingest import with_declared
@@ -137,9 +137,26 @@ def in_seconds(store: DataFrame) -> DataFrame:
 
     A cell that was keyed in seconds wins over moved ones; of these the latest wins.
     """
-    moved = F.col("ts").between(10**12, 10**13 - 1)
-    second = F.when(moved, F.expr("ts div 1000")).otherwise(F.col("ts"))
-    return (store.groupBy(second.alias("second"), "family", "qualifier")
-            .agg(F.max_by("raw", F.struct((~moved).alias("kept"), "ts")).alias("raw"))
+    return (store.groupBy(second_of_key().alias("second"), "family", "qualifier")
+            .agg(F.max_by("raw", F.struct((~in_milliseconds()).alias("kept"), "ts")).alias("raw"))
             .select(F.col("second").alias("ts"), "family", "qualifier", "raw",
                     F.expr("second div 86400").alias("day")))
+
+
+def last_before(store: DataFrame, start: int) -> DataFrame:
+    """The last cell of every series before ``start``, as ``in_seconds`` would give it.
+
+    Older cells are folded before the shuffle, however many there are.
+    """
+    cell = F.struct(second_of_key().alias("second"), (~in_milliseconds()).alias("kept"), "ts", "raw")
+    return (store.where(second_of_key() < start).groupBy("family", "qualifier").agg(F.max(cell).alias("cell"))
+            .select(F.col("cell.second").alias("ts"), "family", "qualifier", "cell.raw",
+                    F.expr("cell.second div 86400").alias("day")))
+
+
+def in_milliseconds() -> Column:
+    return F.col("ts").between(10**12, 10**13 - 1)
+
+
+def second_of_key() -> Column:
+    return F.when(in_milliseconds(), F.expr("ts div 1000")).otherwise(F.col("ts"))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gaugeflow.functions.numbers import is_number
 from gaugeflow.functions.payload import SECONDS_PER_DAY
-from gaugeflow.operators.cells import in_seconds
+from gaugeflow.operators.cells import in_seconds, last_before
+from gaugeflow.operators.compare import near_range
 from gaugeflow.operators.summaries import SERIES, readings
 
 
@@ -46,15 +47,17 @@ def state_durations(store: DataFrame, start: int, stop: int) -> DataFrame:
     are exact texts that are no numbers; a number ends a state.  A cell enters its state
     if the cell before it, whatever its age, holds another text or does not exist.
     """
-    cells = placed(in_seconds(store).where(F.col("ts") < stop).withColumn("cell", F.struct("ts", "raw")), start, stop)
+    inside = in_seconds(near_range(store, start, stop)).where((F.col("ts") >= start) & (F.col("ts") < stop))
+    cell = F.struct("ts", "raw")
+    inside = placed(inside.withColumn("cell", cell), start, stop)
+    earlier = placed(last_before(store, start).withColumn("cell", cell), start, stop)
     in_day = Window.partitionBy(*SERIES, "place").orderBy("ts")
     over_days = Window.partitionBy(*SERIES).orderBy("place")
     none = F.lit(0).cast("bigint")
-    within = (cells.where(F.col("ts") >= start)
-              .select(*SERIES, F.col("raw").alias("state"), F.col("place").alias("number"),
-                      (F.lead("ts").over(in_day) - F.col("ts")).alias("seconds"),
-                      (F.lag("raw").over(in_day) != F.col("raw")).cast("bigint").alias("entries")))
-    days = day_edges(cells).select(
+    within = inside.select(*SERIES, F.col("raw").alias("state"), F.col("place").alias("number"),
+                           (F.lead("ts").over(in_day) - F.col("ts")).alias("seconds"),
+                           (F.lag("raw").over(in_day) != F.col("raw")).cast("bigint").alias("entries"))
+    days = day_edges(inside.unionByName(earlier)).select(
         *SERIES, "place", "first", "last", F.lag("last").over(over_days)["raw"].alias("earlier"),
         F.coalesce(F.lead("first").over(over_days)["ts"], F.lit(stop)).alias("until"))
     overnight = by_day(days.select(*SERIES, F.col("last.raw").alias("state"), F.col("last.ts").alias("since"), "until"),
