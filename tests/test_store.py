@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.days import folder_of
 from gaugeflow.operators.audit import reading_outliers, series_gaps
+from gaugeflow.operators.scan import preview_rows, range_scan
 from gaugeflow.plans import ingest as PI
 from gaugeflow.plans import store as PS
 from gaugeflow.session import write_whole
@@ -35,6 +37,31 @@ def test_merge_interrupted_between_delete_and_rename_is_repeated(spark, scratch)
     assert cells_of(PS.read_store(spark, path)) == cells_of(FX.store(spark))
 
 
+def test_keys_in_milliseconds_share_the_folder_of_their_real_day(spark, scratch):
+    # Made-up messages: a reading every ten minutes of two days, keyed in seconds and in milliseconds.
+    start = 20_240 * 86400
+    keys = [at * unit for at in range(start, start + 2 * 86400, 600) for unit in (1, 1000)]
+    cells = FX.cell_log(spark, [(seq, "site/sensor/t", f"{ts},data:t,level:1") for seq, ts in enumerate(keys)])
+    PI.append_cells(spark, cells, scratch + "/log")
+    PS.merge_into_store(spark, scratch + "/store", cells)
+    for table, rows in (("log", PI.read_cell_log(spark, scratch + "/log")), ("store", PS.read_store(spark, scratch + "/store"))):
+        days = {name for name in os.listdir(f"{scratch}/{table}") if name.startswith("day=")}
+        assert days == {f"day={day}" for day in (20_240, 20_241, 20_240_000, 20_241_000)}
+        assert sorted((r.ts, r.day) for r in rows.collect()) == sorted((ts, ts // 86400) for ts in keys)
+    store = PS.read_store(spark, scratch + "/store")
+    for low, high in ((start + 600, start + 86400), (1000 * start + 1, 1000 * (start + 90_000)), (None, None)):
+        want = [ts for ts in keys if (low is None or ts >= low) and (high is None or ts < high)]
+        assert sorted(r.ts for r in range_scan(store, low, high).collect()) == sorted(want)
+    late = 1000 * (start + 86400) - 1
+    assert sorted(r.ts for r in preview_rows(store, None, late, 3).collect()) == [late + 1 + 600_000 * k for k in range(3)]
+
+
+def test_folders_keep_the_order_of_days():
+    days = [0, 9, 99_999, 100_000, 100_009, 100_010, 20_240_999, 20_241_000, (2**63 - 1) // 86400]
+    assert [folder_of(day) for day in days[:8]] == [0, 9, 99_999, 100_000, 100_000, 100_010, 20_240_000, 20_241_000]
+    assert all(folder_of(a) <= folder_of(b) <= b for a, b in zip(days, days[1:]))
+
+
 def test_message_stored_in_part_is_completed(spark, scratch):
     path, log = scratch + "/log", FX.cell_log(spark)
     PI.append_cells(spark, log.where("seq <> 2 or pos = 2"), path)
