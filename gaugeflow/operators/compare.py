@@ -25,19 +25,21 @@ def aligned_series(store: DataFrame, first: tuple[str, str], second: tuple[str,
             .where(F.col("ts").between(start, stop - 1)))
     theirs = readings(in_seconds(series(store, *second))).withColumn("point", F.struct("ts", "value"))
     days = theirs.groupBy("day").agg(F.min("point").alias("earliest"), F.max("point").alias("latest"))
-    order = Window.orderBy("day")
+    # looking ahead is looking back in reverse order, which takes one pass
+    order, back = (Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1) for day in (F.asc("day"), F.desc("day")))
     wanted = ours.select("day").distinct().join(days, "day", "full_outer")
     around = wanted.select(
-        "day", F.last("latest", True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("day_before"),
-        F.first("earliest", True).over(order.rowsBetween(1, Window.unboundedFollowing)).alias("day_after"))
+        "day", F.last("latest", True).over(order).alias("day_before"),
+        F.last("earliest", True).over(back).alias("day_after"))
     both = (ours.select("day", "ts", F.col("value").alias("a"), F.lit(None).cast("struct<ts:bigint,value:float>").alias("point"))
             .unionByName(theirs.where(F.col("day").between(start // SECONDS_PER_DAY, stop // SECONDS_PER_DAY))
                          .select("day", "ts", F.lit(None).cast("float").alias("a"), "point"))
             .groupBy("day", "ts").agg(F.max("a").alias("a"), F.max("point").alias("point")))
-    in_day = Window.partitionBy("day").orderBy("ts")
+    so_far, from_here = (Window.partitionBy("day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+                         for ts in (F.asc("ts"), F.desc("ts")))
     found = both.select(
-        "day", "ts", "a", F.last("point", True).over(in_day.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.first("point", True).over(in_day.rowsBetween(0, Window.unboundedFollowing)).alias("after"))
+        "day", "ts", "a", F.last("point", True).over(so_far).alias("before"),
+        F.last("point", True).over(from_here).alias("after"))
     found = (found.where("a is not null").join(around, "day")
              .select("ts", "a", F.coalesce("before", "day_before").alias("before"),
                      F.coalesce("after", "day_after").alias("after")))

@@ -119,3 +119,14 @@ def test_aligned_series_across_days(spark):
     assert [r.b for r in CO.aligned_series(store, a, b, 1_600_000_000, 1_600_000_001).collect()] == [1.0]
     assert all(r.a == r.b and r.gap_seconds == 0 for r in CO.aligned_series(store, b, b, 0, 10 * DAY).collect())
     assert CO.aligned_series(store, a, ("data", "none"), 0, 10 * DAY).where("b is null and gap_seconds is null").count() == 6
+
+
+def test_aligned_series_of_a_busy_day(spark):
+    # Made-up series: one reports every second of a day, the other every 1,000 seconds.
+    rows = spark.range(DAY).select(F.col("id").alias("ts"), F.lit("data").alias("family"),
+                                   F.explode(F.array(F.lit("a"), F.lit("b"))).alias("qualifier"))
+    silent = (F.col("qualifier") == "b") & (F.col("ts") % 1000 != 0)
+    store = rows.where(~silent).select("*", F.col("ts").cast("string").alias("raw"), F.lit(0).cast("long").alias("day"))
+    found = CO.aligned_series(store, ("data", "a"), ("data", "b"), 0, DAY)
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    assert found.where("b = ts or (b is null and ts > 86000)").count() == DAY
