@@ -158,3 +158,13 @@ def test_outliers_of_a_busy_series(spark):
     found = reading_outliers(store, 0, n, day, 10, 3).orderBy("ts").collect()
     assert [r.ts for r in found] == want.tolist() and {9000, 95_000} <= set(want)
     assert [r.mean for r in found] == pytest.approx(mean[want].tolist())
+
+
+def test_rejects_of_a_range_share_a_file(spark, scratch):
+    """Rejects lie in all tasks, so files would grow with tasks times ranges of seq."""
+    rows = spark.range(0, 4 * PI.LEDGER_SPAN, PI.LEDGER_SPAN // 8, numPartitions=8).select(
+        F.col("id").alias("seq"), F.lit("x").alias("payload"), F.lit("too_few_fields").alias("reason"))
+    PI.append_rejects(spark, rows.repartition(8), scratch + "/rejects")
+    stored = PI.read_rejects(spark, scratch + "/rejects")
+    assert stored.count() == 32
+    assert len(stored.inputFiles()) <= 8
