@@ -320,3 +320,11 @@ def test_unsubscribed_topics_join_path(spark, monkeypatch):
     monkeypatch.setattr(T, "MAX_PATTERNS", 1)
     joined = sorted(map(tuple, jobs.unsubscribed_topics(spark, tables).collect()), key=repr)
     assert compiled == joined and len(compiled) > 0
+
+
+def test_payload_of_many_pairs_is_judged_by_all_of_them(spark):
+    pairs = ",m:1" * 20_000
+    rows = [(1, "1,data:s" + pairs), (2, f"1,data:s{pairs},m:"), (3, "9" * 19 + ",data:s" + pairs)]
+    messages = spark.createDataFrame(rows, "seq bigint, payload string")
+    reasons = {r.seq: r._reason for r in I.classified(messages, FX.FAMILIES).collect()}
+    assert reasons == {1: None, 2: "bad_pair", 3: "bad_key"}
